@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from treeframe.operators.domains import as_text, text_of
+from treeframe.operators.joins import join_on
 
 GAIN_DECIMALS = 12
 
@@ -118,7 +119,7 @@ def _conditional_terms(
     by = list(by)
     long = _long(counts, by + [label, "n"], features)
     if candidates is not None:
-        long = long.join(candidates, by + ["attribute"], "left_semi")
+        long = join_on(long, candidates, by + ["attribute"], "left_semi")
     if domains is not None:
         d = domains.select(F.col("attribute").alias("_da"), F.col("value").alias("_dv"))
         cond = (long["attribute"] == d["_da"]) & long["value"].eqNullSafe(d["_dv"])
@@ -165,7 +166,7 @@ def information_gain(
         cands = node.select(*keys, F.explode(F.array(*[F.lit(f) for f in features])).alias("attribute"))
     else:
         cands = candidates
-    scored = cands.join(node, keys, "inner").join(cond, keys + ["attribute"], "left")
+    scored = join_on(join_on(cands, node, keys, "inner"), cond, keys + ["attribute"], "left")
     ce = F.when(
         F.col("n_rows") > 0, F.coalesce(F.col("_cond_sum"), F.lit(0.0)) / F.col("n_rows").cast("double")
     )

@@ -45,6 +45,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from treeframe.operators.domains import as_text, text_of
+from treeframe.operators.joins import join_on
 from treeframe.operators.stats import GAIN_DECIMALS
 from treeframe.session import materialize
 
@@ -320,7 +321,8 @@ def fit(
         F.col("_k.v").alias("_branch"),
     )
     expected = roots.select(*ikeys, "_opath", "_depth", "_path", "_branch").unionByName(kids)
-    full = expected.join(
+    full = join_on(
+        expected,
         decided_all.select(*ikeys, "_opath", "n_rows", "label_counts", "kind", "split_attribute", "gain", "_pred"),
         [*ikeys, "_opath"],
         "left",
@@ -458,7 +460,7 @@ def route_by_joins(rows: DataFrame, nodes: DataFrame, features: Sequence[str], k
     roots = nodes.where(F.col("parent_id").isNull()).groupBy(*keys).agg(F.min("node_id").alias("_node"))
     max_depth = nodes.agg(F.max("depth")).first()[0] or 0
     if keys:
-        cur = rows.join(roots, keys, "left")
+        cur = join_on(rows, roots, keys, "left")
     else:
         root_id = roots.first()
         cur = rows.withColumn("_node", F.lit(None if root_id is None else root_id["_node"]).cast("long"))
