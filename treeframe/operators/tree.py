@@ -94,6 +94,10 @@ def _split_terms(counts: list[Column], n_v: Column) -> Column:
 # single task; larger levels keep Spark's partitioning.
 SINGLE_TASK_ROWS = 2_000_000
 
+# Most split nodes in one level routed by a literal lookup; more are routed
+# by a join.
+MAX_ROUTING_SPLITS = 10_000
+
 
 def _lookup_map(pairs) -> Column:
     items = []
@@ -218,90 +222,114 @@ def fit(
     levels: list[DataFrame] = []
     n_level_nodes = roots.count() if keys else 1
     n_labels = len(label_texts)
-    for _ in range(len(features) + 1):
-        # Label counts per (node, attribute, declared position); the entry
-        # with attribute '' carries the node's totals, undeclared values included.
-        entries = [F.struct(F.lit("").alias("a"), F.lit(None).cast("int").alias("o"))]
-        entries += [F.struct(F.lit(f).alias("a"), F.col(ordcol[f]).alias("o")) for f in features]
-        long = frontier.select(*node_cols, "_y", "_w", F.inline(F.array(*entries))).where(
-            (F.col("a") == "") | (~F.array_contains(F.col("_used"), F.col("a")) & F.col("o").isNotNull())
-        )
-        cont = long.groupBy(*node_cols, "a", "o").agg(
-            F.sum("_w").alias("n_v"),
-            *[F.coalesce(F.sum(F.when(F.col("_y") == i + 1, F.col("_w"))), F.lit(0)).alias(f"_c{i}") for i in range(n_labels)],
+
+    # The level step's expressions name columns only, so they are built once.
+    # Label counts per (node, attribute, declared position); the entry with
+    # attribute '' carries the node's totals, undeclared values included.
+    entries = [F.struct(F.lit("").alias("a"), F.lit(None).cast("int").alias("o"))]
+    entries += [F.struct(F.lit(f).alias("a"), F.col(ordcol[f]).alias("o")) for f in features]
+    explode_entries = F.inline(F.array(*entries))
+    keep_entry = (F.col("a") == "") | (~F.array_contains(F.col("_used"), F.col("a")) & F.col("o").isNotNull())
+    cont_aggs = [F.sum("_w").alias("n_v")] + [
+        F.coalesce(F.sum(F.when(F.col("_y") == i + 1, F.col("_w"))), F.lit(0)).alias(f"_c{i}") for i in range(n_labels)
+    ]
+    is_total = F.col("a") == ""
+    cond_term = _split_terms([F.col(f"_c{i}") for i in range(n_labels)], F.col("n_v").cast("double"))
+    node_aggs = [F.max(F.when(is_total, F.col("n_v"))).cast("long").alias("n_rows")]
+    node_aggs += [F.max(F.when(is_total, F.col(f"_c{i}"))).cast("long").alias(f"_n{i}") for i in range(n_labels)]
+    node_aggs += [F.sum(F.when(F.col("a") == f, cond_term)).alias(f"_h{j}") for j, f in enumerate(features)]
+    n = F.col("n_rows").cast("double")
+    label_cols = [F.col(f"_n{i}") for i in range(n_labels)]
+    entropy = _entropy_of_counts(label_cols, n)
+    gains = []
+    for j, f in enumerate(features):
+        g = entropy - F.coalesce(F.col(f"_h{j}"), F.lit(0.0)) / n
+        cand = F.struct(
+            F.round(g, GAIN_DECIMALS).alias("rg"),
+            F.lit(-(j + 1)).alias("neg_pos"),
+            F.lit(f).alias("attribute"),
+            g.alias("gain"),
         )
+        gains.append(F.when(~F.array_contains(F.col("_used"), F.lit(f)), cand))
+    best = F.greatest(*gains) if len(gains) > 1 else gains[0]
+    n_present = sum([(c > 0).cast("int") for c in label_cols[1:]], (label_cols[0] > 0).cast("int"))
+    n_unused = F.size(F.array_except(feature_array, F.col("_used")))
+    is_leaf = (F.col("n_rows") <= F.col("_thr")) | (n_present <= 1) | (n_unused == 0)
+    counts_arr = F.array(*label_cols)
+    majority = F.element_at(labels_array, F.array_position(counts_arr, F.array_max(counts_arr)).cast("int"))
+    decided_cols = [
+        *node_cols,
+        "n_rows",
+        counts_arr.alias("label_counts"),
+        F.when(is_leaf, F.lit("leaf")).otherwise(F.lit("split")).alias("kind"),
+        F.when(~is_leaf, best["attribute"]).alias("split_attribute"),
+        F.when(~is_leaf, best["gain"]).alias("gain"),
+        F.when(is_leaf, majority).alias("_pred"),
+    ]
+    next_ordinal = ordinal_of(F.col("split_attribute"))
+    value = F.element_at(F.element_at(children_of, F.col("split_attribute")), F.col("_next"))["v"]
+    routed_cols = [
+        *ikeys,
+        F.concat(F.col("_opath"), F.array(F.col("_next"))).alias("_opath"),
+        (F.col("_depth") + 1).alias("_depth"),
+        F.concat(F.col("_path"), F.lit("/"), F.col("split_attribute"), F.lit("="), F.coalesce(value, F.lit("NULL"))).alias("_path"),
+        value.alias("_branch"),
+        F.array_union(F.col("_used"), F.array(F.col("split_attribute"))).alias("_used"),
+        "_thr",
+        *ordcol.values(),
+        "_y",
+        "_w",
+    ]
+    here = F.struct(*[F.col(k).alias(k) for k in ikeys], F.col("_opath").alias("_opath"))
+
+    for _ in range(len(features) + 1):
+        cont = frontier.select(*node_cols, "_y", "_w", explode_entries).where(keep_entry)
+        cont = cont.groupBy(*node_cols, "a", "o").agg(*cont_aggs)
         if n_level_nodes * (n_values + 1) <= SINGLE_TASK_ROWS:
             cont = cont.coalesce(1)
-        is_total = F.col("a") == ""
-        cond_term = _split_terms([F.col(f"_c{i}") for i in range(n_labels)], F.col("n_v").cast("double"))
-        per_node = cont.groupBy(*node_cols).agg(
-            F.max(F.when(is_total, F.col("n_v"))).cast("long").alias("n_rows"),
-            *[F.max(F.when(is_total, F.col(f"_c{i}"))).cast("long").alias(f"_n{i}") for i in range(n_labels)],
-            *[F.sum(F.when(F.col("a") == f, cond_term)).alias(f"_h{j}") for j, f in enumerate(features)],
-        )
-        n = F.col("n_rows").cast("double")
-        label_cols = [F.col(f"_n{i}") for i in range(n_labels)]
-        entropy = _entropy_of_counts(label_cols, n)
-        gains = []
-        for j, f in enumerate(features):
-            g = entropy - F.coalesce(F.col(f"_h{j}"), F.lit(0.0)) / n
-            cand = F.struct(
-                F.round(g, GAIN_DECIMALS).alias("rg"),
-                F.lit(-(j + 1)).alias("neg_pos"),
-                F.lit(f).alias("attribute"),
-                g.alias("gain"),
-            )
-            gains.append(F.when(~F.array_contains(F.col("_used"), F.lit(f)), cand))
-        best = F.greatest(*gains) if len(gains) > 1 else gains[0]
-        n_present = sum([(c > 0).cast("int") for c in label_cols[1:]], (label_cols[0] > 0).cast("int"))
-        n_unused = F.size(F.array_except(feature_array, F.col("_used")))
-        is_leaf = (F.col("n_rows") <= F.col("_thr")) | (n_present <= 1) | (n_unused == 0)
-        counts_arr = F.array(*label_cols)
-        majority = F.element_at(labels_array, F.array_position(counts_arr, F.array_max(counts_arr)).cast("int"))
-        decided = per_node.select(
-            *node_cols,
-            "n_rows",
-            counts_arr.alias("label_counts"),
-            F.when(is_leaf, F.lit("leaf")).otherwise(F.lit("split")).alias("kind"),
-            F.when(~is_leaf, best["attribute"]).alias("split_attribute"),
-            F.when(~is_leaf, best["gain"]).alias("gain"),
-            F.when(is_leaf, majority).alias("_pred"),
-        )
+        decided = cont.groupBy(*node_cols).agg(*node_aggs).select(*decided_cols)
         decided = materialize(decided)
         levels.append(decided)
 
-        n_children = decided.agg(
-            F.sum(F.when(F.col("kind") == "split", F.element_at(dsize, F.col("split_attribute"))))
-        ).first()[0] or 0
-        if n_children == 0:
+        # The level's split decisions are small (at most one row per node);
+        # bring them to the driver, size-checked, to route the rows with a
+        # literal lookup instead of a join.
+        split_rows = (
+            decided.where(F.col("kind") == "split")
+            .select(*ikeys, "_opath", "split_attribute")
+            .limit(MAX_ROUTING_SPLITS + 1)
+            .collect()
+        )
+        if not split_rows:
             break
-        n_level_nodes = n_children
+        n_level_nodes = sum(len(doms[r["split_attribute"]]) for r in split_rows)
 
         # Route the rows of split nodes one level down; a value that is not
         # declared reaches no child.
-        splits = decided.where(F.col("kind") == "split").select(
-            *[F.col(c).alias(f"_s{c}") for c in [*ikeys, "_opath"]], "split_attribute"
-        )
-        cond = [frontier[k].eqNullSafe(splits[f"_s{k}"]) for k in ikeys] + [frontier["_opath"] == splits["_s_opath"]]
-        routed = frontier.join(F.broadcast(splits), cond).withColumn("_next", ordinal_of(F.col("split_attribute")))
-        routed = routed.where(F.col("_next").isNotNull())
-        value = F.element_at(F.element_at(children_of, F.col("split_attribute")), F.col("_next"))["v"]
-        # The routed rows stay a lazy chain of broadcast joins over the written
-        # levels: at most one join per feature, all in one stage.
-        frontier = (
-            routed.select(
-                *ikeys,
-                F.concat(F.col("_opath"), F.array(F.col("_next"))).alias("_opath"),
-                (F.col("_depth") + 1).alias("_depth"),
-                F.concat(F.col("_path"), F.lit("/"), F.col("split_attribute"), F.lit("="), F.coalesce(value, F.lit("NULL"))).alias("_path"),
-                value.alias("_branch"),
-                F.array_union(F.col("_used"), F.array(F.col("split_attribute"))).alias("_used"),
-                "_thr",
-                *ordcol.values(),
-                "_y",
-                "_w",
+        if len(split_rows) <= MAX_ROUTING_SPLITS:
+            lookup = F.create_map(
+                *[
+                    x
+                    for r in split_rows
+                    for x in (
+                        F.struct(*[F.lit(r[k]).alias(k) for k in ikeys], F.array(*[F.lit(o) for o in r["_opath"]]).cast("array<int>").alias("_opath")),
+                        F.lit(r["split_attribute"]),
+                    )
+                ]
             )
-        )
+            routed = frontier.withColumn("split_attribute", F.element_at(lookup, here)).where(
+                F.col("split_attribute").isNotNull()
+            )
+        else:
+            splits = decided.where(F.col("kind") == "split").select(
+                *[F.col(c).alias(f"_s{c}") for c in [*ikeys, "_opath"]], "split_attribute"
+            )
+            cond = [frontier[k].eqNullSafe(splits[f"_s{k}"]) for k in ikeys] + [frontier["_opath"] == splits["_s_opath"]]
+            routed = frontier.join(splits, cond)
+        routed = routed.withColumn("_next", next_ordinal).where(F.col("_next").isNotNull())
+        # Checkpointing the routed rows keeps each level's expressions from
+        # being inlined into the next.
+        frontier = materialize(routed.select(*routed_cols))
 
     decided_all = levels[0]
     for lv in levels[1:]:
