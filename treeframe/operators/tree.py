@@ -94,9 +94,11 @@ def _split_terms(counts: list[Column], n_v: Column) -> Column:
 # single task; larger levels keep Spark's partitioning.
 SINGLE_TASK_ROWS = 2_000_000
 
-# Most split nodes in one level routed by a literal lookup; more are routed
-# by a join.
+# Most split nodes a fit may hold; the rows of each level are routed by one
+# expression built from them.
 MAX_ROUTING_SPLITS = 10_000
+# Most nodes of one level.
+MAX_LEVEL_NODES = 200_000
 
 
 def _lookup_map(pairs) -> Column:
@@ -168,59 +170,68 @@ def fit(
         base = base.withColumn("_g", F.lit(0))
     threshold = F.col(leaf_threshold) if isinstance(leaf_threshold, str) else F.lit(int(leaf_threshold))
     used0 = F.col(excluded).cast("array<string>") if excluded else F.array().cast("array<string>")
-    node_cols = [*ikeys, "_opath", "_depth", "_path", "_branch", "_used", "_thr"]
-    frontier = base.groupBy(*ikeys, *ordcol.values(), "_y").agg(F.sum("_w").cast("long").alias("_w"))
-    frontier = frontier.select(
-        *ikeys,
-        F.array().cast("array<int>").alias("_opath"),
-        F.lit(0).alias("_depth"),
-        F.lit("").alias("_path"),
-        F.lit(None).cast("string").alias("_branch"),
-        used0.alias("_used"),
-        threshold.cast("long").alias("_thr"),
-        *ordcol.values(),
-        "_y",
-        "_w",
+    node_fields = ["_opath", "_depth", "_path", "_branch", "_used"]
+    node_cols = [*ikeys, *node_fields, "_thr"]
+    weighted = base.groupBy(*ikeys, *ordcol.values(), "_y").agg(F.sum("_w").cast("long").alias("_w"))
+    weighted = materialize(
+        weighted.select(*ikeys, threshold.cast("long").alias("_thr"), used0.alias("_used0"), *ordcol.values(), "_y", "_w")
     )
-    frontier = materialize(frontier)
-
-    if keys:
-        roots = frontier.select(*node_cols).distinct()
-    else:
-        roots = spark.range(1).select(
-            F.lit(0).alias("_g"),
-            F.array().cast("array<int>").alias("_opath"),
-            F.lit(0).alias("_depth"),
-            F.lit("").alias("_path"),
-            F.lit(None).cast("string").alias("_branch"),
-            used0.alias("_used"),
-            threshold.cast("long").alias("_thr"),
-        )
+    key_types = {k: weighted.schema[k].dataType.simpleString() for k in ikeys}
 
     feature_array = F.array(*[F.lit(f) for f in features])
     labels_array = F.array(*[F.lit(t) for t in label_texts])
-    zeros = F.array(*[F.lit(0).cast("long") for _ in label_texts])
     n_values = sum(len(v) for v in doms.values())
-    dsize = _lookup_map([(f, len(doms[f])) for f in features])
-    children_of = F.create_map(
-        *[
-            x
-            for f in features
-            for x in (
-                F.lit(f),
-                F.array(*[F.struct(F.lit(i + 1).alias("o"), F.lit(v).cast("string").alias("v")) for i, v in enumerate(doms[f])]),
-            )
-        ]
-    )
+    levels: list[list] = []
+    n_level_nodes = weighted.count() if keys else 1
+    node_type = "struct<_opath:array<int>,_depth:int,_path:string,_branch:string,_used:array<string>>"
+
+    def node_literal(opath, depth, path, branch, used) -> Column:
+        return F.struct(
+            F.array(*[F.lit(o) for o in opath]).cast("array<int>").alias("_opath"),
+            F.lit(depth).cast("int").alias("_depth"),
+            F.lit(path).cast("string").alias("_path"),
+            F.lit(branch).cast("string").alias("_branch"),
+            F.array(*[F.lit(u) for u in used]).cast("array<string>").alias("_used"),
+        )
+
+    def literal(value, dtype: str) -> Column:
+        if isinstance(value, (list, tuple)):
+            return F.array(*[F.lit(v) for v in value]).cast(dtype)
+        return F.lit(value).cast(dtype)
 
-    def ordinal_of(attr: Column) -> Column:
+    def walk(tree_splits: dict, opath: tuple, depth: int):
+        """Rows of one tree, from the node at ``opath`` down to the nodes of ``depth``."""
+        node = tree_splits[opath]
+        attr = node["split_attribute"]
         expr = None
-        for f in features:
-            expr = F.when(attr == f, F.col(ordcol[f])) if expr is None else expr.when(attr == f, F.col(ordcol[f]))
+        for i, v in enumerate(doms[attr]):
+            child = opath + (i + 1,)
+            if child in tree_splits:
+                sub = walk(tree_splits, child, depth)
+            elif len(child) == depth:
+                step = f"/{attr}={'NULL' if v is None else v}"
+                sub = node_literal(child, depth, node["_path"] + step, v, list(node["_used"]) + [attr])
+            else:
+                sub = None
+            if sub is not None:
+                test = F.col(ordcol[attr]) == F.lit(i + 1)
+                expr = F.when(test, sub) if expr is None else expr.when(test, sub)
         return expr
 
-    levels: list[DataFrame] = []
-    n_level_nodes = roots.count() if keys else 1
+    def route_to_level(splits_by_tree: dict, depth: int) -> Column:
+        """The node of ``depth`` each weighted row reaches, NULL if it stops earlier."""
+        expr = None
+        for kv, tree_splits in splits_by_tree.items():
+            sub = walk(tree_splits, (), depth) if () in tree_splits else None
+            if sub is None:
+                continue
+            test = F.lit(True)
+            for k, v in zip(ikeys, kv):
+                test = test & F.col(k).eqNullSafe(literal(v, key_types[k]))
+            expr = F.when(test, sub) if expr is None else expr.when(test, sub)
+        return expr if expr is not None else F.lit(None).cast(node_type)
+
+    splits_by_tree: dict = {}
     n_labels = len(label_texts)
 
     # The level step's expressions name columns only, so they are built once.
@@ -229,7 +240,7 @@ def fit(
     entries = [F.struct(F.lit("").alias("a"), F.lit(None).cast("int").alias("o"))]
     entries += [F.struct(F.lit(f).alias("a"), F.col(ordcol[f]).alias("o")) for f in features]
     explode_entries = F.inline(F.array(*entries))
-    keep_entry = (F.col("a") == "") | (~F.array_contains(F.col("_used"), F.col("a")) & F.col("o").isNotNull())
+    keep_entry = (F.col("a") == "") | (~F.array_contains(F.col("_node._used"), F.col("a")) & F.col("o").isNotNull())
     cont_aggs = [F.sum("_w").alias("n_v")] + [
         F.coalesce(F.sum(F.when(F.col("_y") == i + 1, F.col("_w"))), F.lit(0)).alias(f"_c{i}") for i in range(n_labels)
     ]
@@ -266,117 +277,98 @@ def fit(
         F.when(~is_leaf, best["gain"]).alias("gain"),
         F.when(is_leaf, majority).alias("_pred"),
     ]
-    next_ordinal = ordinal_of(F.col("split_attribute"))
-    value = F.element_at(F.element_at(children_of, F.col("split_attribute")), F.col("_next"))["v"]
-    routed_cols = [
-        *ikeys,
-        F.concat(F.col("_opath"), F.array(F.col("_next"))).alias("_opath"),
-        (F.col("_depth") + 1).alias("_depth"),
-        F.concat(F.col("_path"), F.lit("/"), F.col("split_attribute"), F.lit("="), F.coalesce(value, F.lit("NULL"))).alias("_path"),
-        value.alias("_branch"),
-        F.array_union(F.col("_used"), F.array(F.col("split_attribute"))).alias("_used"),
-        "_thr",
-        *ordcol.values(),
-        "_y",
-        "_w",
-    ]
-    here = F.struct(*[F.col(k).alias(k) for k in ikeys], F.col("_opath").alias("_opath"))
-
-    for _ in range(len(features) + 1):
-        cont = frontier.select(*node_cols, "_y", "_w", explode_entries).where(keep_entry)
-        cont = cont.groupBy(*node_cols, "a", "o").agg(*cont_aggs)
+    group_cols = [*ikeys, "_node", "_thr"]
+    for depth in range(len(features) + 1):
+        if depth == 0:
+            node = node_literal((), 0, "", None, []).withField("_used", F.col("_used0"))
+        else:
+            node = route_to_level(splits_by_tree, depth)
+        frontier = weighted.select(*ikeys, node.alias("_node"), "_thr", *ordcol.values(), "_y", "_w").where(
+            F.col("_node").isNotNull()
+        )
+        cont = frontier.select(*group_cols, "_y", "_w", explode_entries).where(keep_entry)
+        cont = cont.groupBy(*group_cols, "a", "o").agg(*cont_aggs)
         if n_level_nodes * (n_values + 1) <= SINGLE_TASK_ROWS:
             cont = cont.coalesce(1)
-        decided = cont.groupBy(*node_cols).agg(*node_aggs).select(*decided_cols)
-        decided = materialize(decided)
-        levels.append(decided)
-
-        # The level's split decisions are small (at most one row per node);
-        # bring them to the driver, size-checked, to route the rows with a
-        # literal lookup instead of a join.
-        split_rows = (
-            decided.where(F.col("kind") == "split")
-            .select(*ikeys, "_opath", "split_attribute")
-            .limit(MAX_ROUTING_SPLITS + 1)
-            .collect()
-        )
+        per_node = cont.groupBy(*group_cols).agg(*node_aggs)
+        per_node = per_node.select(*ikeys, *[F.col(f"_node.{c}").alias(c) for c in node_fields], "_thr", *[c for c in per_node.columns if c not in group_cols])
+        decided = per_node.select(*decided_cols)
+        # A level's decisions are small (one row per node, at most
+        # MAX_ROUTING_SPLITS nodes per level): they come to the driver in one
+        # job and route the rows of the next level through one expression.
+        decided_rows = decided.limit(MAX_LEVEL_NODES + 1).collect()
+        if len(decided_rows) > MAX_LEVEL_NODES:
+            raise ValueError(f"a tree level has more than {MAX_LEVEL_NODES} nodes")
+        decided_schema = decided.schema
+        levels.append(decided_rows)
+        split_rows = [r for r in decided_rows if r["kind"] == "split"]
         if not split_rows:
             break
+        if len(split_rows) + sum(len(t) for t in splits_by_tree.values()) > MAX_ROUTING_SPLITS:
+            raise ValueError(f"more than {MAX_ROUTING_SPLITS} split nodes")
+        for r in split_rows:
+            kv = tuple(r[k] for k in ikeys)
+            splits_by_tree.setdefault(kv, {})[tuple(r["_opath"])] = r
         n_level_nodes = sum(len(doms[r["split_attribute"]]) for r in split_rows)
 
-        # Route the rows of split nodes one level down; a value that is not
-        # declared reaches no child.
-        if len(split_rows) <= MAX_ROUTING_SPLITS:
-            lookup = F.create_map(
-                *[
-                    x
-                    for r in split_rows
-                    for x in (
-                        F.struct(*[F.lit(r[k]).alias(k) for k in ikeys], F.array(*[F.lit(o) for o in r["_opath"]]).cast("array<int>").alias("_opath")),
-                        F.lit(r["split_attribute"]),
-                    )
-                ]
-            )
-            routed = frontier.withColumn("split_attribute", F.element_at(lookup, here)).where(
-                F.col("split_attribute").isNotNull()
-            )
-        else:
-            splits = decided.where(F.col("kind") == "split").select(
-                *[F.col(c).alias(f"_s{c}") for c in [*ikeys, "_opath"]], "split_attribute"
+    return _node_table(spark, levels, keys, ikeys, key_types, doms, label_texts, label_type)
+
+
+def _node_table(spark, levels, keys, ikeys, key_types, doms, label_texts, label_type) -> DataFrame:
+    """The node table from the decided levels: every split gets one child per
+    declared value (those without rows are 'empty'), and ids follow
+    breadth-first order, which is the order of (depth, ordinal path)."""
+    decided = {}
+    for level in levels:
+        for r in level:
+            decided[(tuple(r[k] for k in ikeys), tuple(r["_opath"]))] = r
+    trees: dict[tuple, list] = {}
+    for (kv, opath), r in decided.items():
+        if not opath:
+            trees.setdefault(kv, []).append((opath, 0, "", None))
+    if not ikeys or ikeys == ["_g"]:
+        trees.setdefault((0,), [((), 0, "", None)])
+    for (kv, opath), r in decided.items():
+        if r["kind"] != "split":
+            continue
+        attr = r["split_attribute"]
+        for i, v in enumerate(doms[attr]):
+            step = f"/{attr}={'NULL' if v is None else v}"
+            trees.setdefault(kv, []).append((opath + (i + 1,), len(opath) + 1, r["_path"] + step, v))
+    zeros = [0] * len(label_texts)
+    out = []
+    for kv, nodes in trees.items():
+        nodes.sort(key=lambda t: (t[1], t[0]))
+        ids = {opath: i for i, (opath, _, _, _) in enumerate(nodes)}
+        for opath, depth, path, branch in nodes:
+            r = decided.get((kv, opath))
+            kind = r["kind"] if r else "empty"
+            out.append(
+                (
+                    *(kv if keys else ()),
+                    ids[opath],
+                    ids[opath[:-1]] if opath else None,
+                    depth,
+                    branch,
+                    path,
+                    kind,
+                    r["split_attribute"] if r and kind == "split" else None,
+                    r["gain"] if r and kind == "split" else None,
+                    r["n_rows"] if r else 0,
+                    list(r["label_counts"]) if r else zeros,
+                    r["_pred"] if r and kind == "leaf" else None,
+                )
             )
-            cond = [frontier[k].eqNullSafe(splits[f"_s{k}"]) for k in ikeys] + [frontier["_opath"] == splits["_s_opath"]]
-            routed = frontier.join(splits, cond)
-        routed = routed.withColumn("_next", next_ordinal).where(F.col("_next").isNotNull())
-        # Checkpointing the routed rows keeps each level's expressions from
-        # being inlined into the next.
-        frontier = materialize(routed.select(*routed_cols))
-
-    decided_all = levels[0]
-    for lv in levels[1:]:
-        decided_all = decided_all.unionByName(lv)
-
-    # Every node that must exist: the roots and one child per declared value
-    # of each split; those without rows are 'empty'.
-    splits = decided_all.where(F.col("kind") == "split")
-    kids = splits.select(
-        *ikeys, "_opath", "_depth", "_path", "split_attribute",
-        F.explode(F.element_at(children_of, F.col("split_attribute"))).alias("_k"),
-    ).select(
-        *ikeys,
-        F.concat(F.col("_opath"), F.array(F.col("_k.o"))).alias("_opath"),
-        (F.col("_depth") + 1).alias("_depth"),
-        F.concat(F.col("_path"), F.lit("/"), F.col("split_attribute"), F.lit("="), F.coalesce(F.col("_k.v"), F.lit("NULL"))).alias("_path"),
-        F.col("_k.v").alias("_branch"),
-    )
-    expected = roots.select(*ikeys, "_opath", "_depth", "_path", "_branch").unionByName(kids)
-    full = join_on(
-        expected,
-        decided_all.select(*ikeys, "_opath", "n_rows", "label_counts", "kind", "split_attribute", "gain", "_pred"),
-        [*ikeys, "_opath"],
-        "left",
-    )
-    order = Window.partitionBy(*ikeys).orderBy("_depth", "_opath")
-    full = full.withColumn("node_id", (F.row_number().over(order) - 1).cast("long"))
-    ids = full.select(*[F.col(k).alias(f"_p{k}") for k in ikeys], F.col("_opath").alias("_popath"), F.col("node_id").alias("parent_id"))
-    parent_path = F.slice(F.col("_opath"), 1, F.greatest(F.size("_opath") - 1, F.lit(0)))
-    full = full.withColumn("_parent_opath", F.when(F.size("_opath") > 0, parent_path))
-    pcond = [full[k].eqNullSafe(ids[f"_p{k}"]) for k in ikeys] + [full["_parent_opath"] == ids["_popath"]]
-    full = full.join(ids, pcond, "left")
-    out = full.select(
-        *keys,
-        "node_id",
-        "parent_id",
-        F.col("_depth").cast("int").alias("depth"),
-        F.col("_branch").alias("branch_value"),
-        F.col("_path").alias("path"),
-        F.coalesce(F.col("kind"), F.lit("empty")).alias("kind"),
-        "split_attribute",
-        "gain",
-        F.coalesce(F.col("n_rows"), F.lit(0)).cast("long").alias("n_rows"),
-        F.coalesce(F.col("label_counts"), zeros).alias("label_counts"),
-        F.col("_pred").cast(label_type).alias("prediction"),
+    schema = ", ".join(
+        [f"`{k}` {key_types[k]}" for k in keys]
+        + [
+            "node_id bigint", "parent_id bigint", "depth int", "branch_value string", "path string",
+            "kind string", "split_attribute string", "gain double", "n_rows bigint",
+            "label_counts array<bigint>", "prediction string",
+        ]
     )
-    return out
+    nodes_df = spark.createDataFrame(out, schema)
+    return nodes_df.withColumn("prediction", F.col("prediction").cast(label_type))
 
 
 # ---------------------------------------------------------------------------
