@@ -188,9 +188,12 @@ def test_several_trees_in_one_fit_equal_separate_fits(spark):
     rows = [(rnd.choice("ab"), rnd.choice("123"), rnd.choice(["t", "f"]), rnd.choice(["k1", "k2", "k3"])) for _ in range(120)]
     df = spark.createDataFrame(rows, "p string, q string, y string, key string")
     dom = domain_df(spark, {"p": ["a", "b"], "q": ["1", "2", "3"]})
+    # Gains are compared to 9 decimals: summation order differs between the two.
     together = tree.fit(df, ["p", "q"], "y", dom, ["t", "f"], 5, tree_keys=["key"]).drop("label_counts")
+    together = together.withColumn("gain", F.round("gain", 9))
     for k in ["k1", "k2", "k3"]:
         alone = tree.fit(df.where(F.col("key") == k), ["p", "q"], "y", dom, ["t", "f"], 5).drop("label_counts")
+        alone = alone.withColumn("gain", F.round("gain", 9))
         a = sorted(tuple(r) for r in together.where(F.col("key") == k).drop("key").collect())
         b = sorted(tuple(r) for r in alone.collect())
         assert a == b

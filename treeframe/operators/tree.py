@@ -170,77 +170,62 @@ def fit(
         base = base.withColumn("_g", F.lit(0))
     threshold = F.col(leaf_threshold) if isinstance(leaf_threshold, str) else F.lit(int(leaf_threshold))
     used0 = F.col(excluded).cast("array<string>") if excluded else F.array().cast("array<string>")
-    node_fields = ["_opath", "_depth", "_path", "_branch", "_used"]
-    node_cols = [*ikeys, *node_fields, "_thr"]
     weighted = base.groupBy(*ikeys, *ordcol.values(), "_y").agg(F.sum("_w").cast("long").alias("_w"))
     weighted = materialize(
         weighted.select(*ikeys, threshold.cast("long").alias("_thr"), used0.alias("_used0"), *ordcol.values(), "_y", "_w")
     )
     key_types = {k: weighted.schema[k].dataType.simpleString() for k in ikeys}
 
-    feature_array = F.array(*[F.lit(f) for f in features])
     labels_array = F.array(*[F.lit(t) for t in label_texts])
     n_values = sum(len(v) for v in doms.values())
-    levels: list[list] = []
-    n_level_nodes = weighted.count() if keys else 1
-    node_type = "struct<_opath:array<int>,_depth:int,_path:string,_branch:string,_used:array<string>>"
-
-    def node_literal(opath, depth, path, branch, used) -> Column:
-        return F.struct(
-            F.array(*[F.lit(o) for o in opath]).cast("array<int>").alias("_opath"),
-            F.lit(depth).cast("int").alias("_depth"),
-            F.lit(path).cast("string").alias("_path"),
-            F.lit(branch).cast("string").alias("_branch"),
-            F.array(*[F.lit(u) for u in used]).cast("array<string>").alias("_used"),
-        )
+    n_labels = len(label_texts)
 
     def literal(value, dtype: str) -> Column:
         if isinstance(value, (list, tuple)):
             return F.array(*[F.lit(v) for v in value]).cast(dtype)
         return F.lit(value).cast(dtype)
 
-    def walk(tree_splits: dict, opath: tuple, depth: int):
-        """Rows of one tree, from the node at ``opath`` down to the nodes of ``depth``."""
-        node = tree_splits[opath]
-        attr = node["split_attribute"]
+    # A node is identified by its tree key and its ordinal path (the declared
+    # positions of the values along its branch). The nodes waiting to be
+    # decided at a level are numbered 0, 1, ...; each row carries the number
+    # of the node it has reached (``_nid``), given by one CASE expression
+    # built from the splits decided so far.
+    def walk(tree_splits: dict, opath: tuple, depth: int, index: dict):
+        attr = tree_splits[opath]["split_attribute"]
         expr = None
-        for i, v in enumerate(doms[attr]):
+        for i in range(len(doms[attr])):
             child = opath + (i + 1,)
             if child in tree_splits:
-                sub = walk(tree_splits, child, depth)
-            elif len(child) == depth:
-                step = f"/{attr}={'NULL' if v is None else v}"
-                sub = node_literal(child, depth, node["_path"] + step, v, list(node["_used"]) + [attr])
+                sub = walk(tree_splits, child, depth, index)
             else:
-                sub = None
+                sub = F.lit(index[child]) if child in index else None
             if sub is not None:
                 test = F.col(ordcol[attr]) == F.lit(i + 1)
                 expr = F.when(test, sub) if expr is None else expr.when(test, sub)
         return expr
 
-    def route_to_level(splits_by_tree: dict, depth: int) -> Column:
-        """The node of ``depth`` each weighted row reaches, NULL if it stops earlier."""
+    def route_to_level(splits_by_tree: dict, pending: list) -> Column:
+        by_tree: dict = {}
+        for nid, node in enumerate(pending):
+            by_tree.setdefault(node["kv"], {})[node["opath"]] = nid
         expr = None
-        for kv, tree_splits in splits_by_tree.items():
-            sub = walk(tree_splits, (), depth) if () in tree_splits else None
+        for kv, index in by_tree.items():
+            sub = walk(splits_by_tree[kv], (), len(next(iter(index))), index)
             if sub is None:
                 continue
             test = F.lit(True)
             for k, v in zip(ikeys, kv):
                 test = test & F.col(k).eqNullSafe(literal(v, key_types[k]))
             expr = F.when(test, sub) if expr is None else expr.when(test, sub)
-        return expr if expr is not None else F.lit(None).cast(node_type)
+        return expr if expr is not None else F.lit(None).cast("int")
 
-    splits_by_tree: dict = {}
-    n_labels = len(label_texts)
-
-    # The level step's expressions name columns only, so they are built once.
+    # The level step's aggregations name columns only, so they are built once.
     # Label counts per (node, attribute, declared position); the entry with
     # attribute '' carries the node's totals, undeclared values included.
     entries = [F.struct(F.lit("").alias("a"), F.lit(None).cast("int").alias("o"))]
     entries += [F.struct(F.lit(f).alias("a"), F.col(ordcol[f]).alias("o")) for f in features]
     explode_entries = F.inline(F.array(*entries))
-    keep_entry = (F.col("a") == "") | (~F.array_contains(F.col("_node._used"), F.col("a")) & F.col("o").isNotNull())
+    keep_entry = (F.col("a") == "") | F.col("o").isNotNull()
     cont_aggs = [F.sum("_w").alias("n_v")] + [
         F.coalesce(F.sum(F.when(F.col("_y") == i + 1, F.col("_w"))), F.lit(0)).alias(f"_c{i}") for i in range(n_labels)
     ]
@@ -249,67 +234,98 @@ def fit(
     node_aggs = [F.max(F.when(is_total, F.col("n_v"))).cast("long").alias("n_rows")]
     node_aggs += [F.max(F.when(is_total, F.col(f"_c{i}"))).cast("long").alias(f"_n{i}") for i in range(n_labels)]
     node_aggs += [F.sum(F.when(F.col("a") == f, cond_term)).alias(f"_h{j}") for j, f in enumerate(features)]
-    n = F.col("n_rows").cast("double")
-    label_cols = [F.col(f"_n{i}") for i in range(n_labels)]
-    entropy = _entropy_of_counts(label_cols, n)
-    gains = []
-    for j, f in enumerate(features):
-        g = entropy - F.coalesce(F.col(f"_h{j}"), F.lit(0.0)) / n
-        cand = F.struct(
-            F.round(g, GAIN_DECIMALS).alias("rg"),
-            F.lit(-(j + 1)).alias("neg_pos"),
-            F.lit(f).alias("attribute"),
-            g.alias("gain"),
-        )
-        gains.append(F.when(~F.array_contains(F.col("_used"), F.lit(f)), cand))
-    best = F.greatest(*gains) if len(gains) > 1 else gains[0]
-    n_present = sum([(c > 0).cast("int") for c in label_cols[1:]], (label_cols[0] > 0).cast("int"))
-    n_unused = F.size(F.array_except(feature_array, F.col("_used")))
-    is_leaf = (F.col("n_rows") <= F.col("_thr")) | (n_present <= 1) | (n_unused == 0)
-    counts_arr = F.array(*label_cols)
-    majority = F.element_at(labels_array, F.array_position(counts_arr, F.array_max(counts_arr)).cast("int"))
-    decided_cols = [
-        *node_cols,
-        "n_rows",
-        counts_arr.alias("label_counts"),
-        F.when(is_leaf, F.lit("leaf")).otherwise(F.lit("split")).alias("kind"),
-        F.when(~is_leaf, best["attribute"]).alias("split_attribute"),
-        F.when(~is_leaf, best["gain"]).alias("gain"),
-        F.when(is_leaf, majority).alias("_pred"),
-    ]
-    group_cols = [*ikeys, "_node", "_thr"]
+    group_cols = [*ikeys, "_used0", "_thr", "_nid"]
+
+    def decide(used: Column) -> list:
+        n = F.col("n_rows").cast("double")
+        label_cols = [F.col(f"_n{i}") for i in range(n_labels)]
+        entropy = _entropy_of_counts(label_cols, n)
+        gains = []
+        for j, f in enumerate(features):
+            g = entropy - F.coalesce(F.col(f"_h{j}"), F.lit(0.0)) / n
+            cand = F.struct(
+                F.round(g, GAIN_DECIMALS).alias("rg"),
+                F.lit(-(j + 1)).alias("neg_pos"),
+                F.lit(f).alias("attribute"),
+                g.alias("gain"),
+            )
+            gains.append(F.when(~F.array_contains(used, F.lit(f)), cand))
+        best = F.greatest(*gains) if len(gains) > 1 else gains[0]
+        n_present = sum([(c > 0).cast("int") for c in label_cols[1:]], (label_cols[0] > 0).cast("int"))
+        n_unused = F.size(F.array_except(F.array(*[F.lit(f) for f in features]), used))
+        is_leaf = (F.col("n_rows") <= F.col("_thr")) | (n_present <= 1) | (n_unused == 0)
+        counts_arr = F.array(*label_cols)
+        majority = F.element_at(labels_array, F.array_position(counts_arr, F.array_max(counts_arr)).cast("int"))
+        return [
+            *ikeys,
+            "_used0",
+            "_nid",
+            used.alias("_used"),
+            "n_rows",
+            counts_arr.alias("label_counts"),
+            F.when(is_leaf, F.lit("leaf")).otherwise(F.lit("split")).alias("kind"),
+            F.when(~is_leaf, best["attribute"]).alias("split_attribute"),
+            F.when(~is_leaf, best["gain"]).alias("gain"),
+            F.when(is_leaf, majority).alias("_pred"),
+        ]
+
+    levels: list[list] = []
+    splits_by_tree: dict = {}
+    pending: list = []
+    n_level_nodes = weighted.count() if keys else 1
     for depth in range(len(features) + 1):
         if depth == 0:
-            node = node_literal((), 0, "", None, []).withField("_used", F.col("_used0"))
+            nid, used = F.lit(0), F.col("_used0")
         else:
-            node = route_to_level(splits_by_tree, depth)
-        frontier = weighted.select(*ikeys, node.alias("_node"), "_thr", *ordcol.values(), "_y", "_w").where(
-            F.col("_node").isNotNull()
+            nid = route_to_level(splits_by_tree, pending)
+            used_by_nid = F.array(*[literal(node["used"], "array<string>") for node in pending])
+            used = F.element_at(used_by_nid, F.col("_nid") + 1)
+        frontier = weighted.select(*ikeys, "_used0", "_thr", nid.alias("_nid"), *ordcol.values(), "_y", "_w").where(
+            F.col("_nid").isNotNull()
         )
         cont = frontier.select(*group_cols, "_y", "_w", explode_entries).where(keep_entry)
         cont = cont.groupBy(*group_cols, "a", "o").agg(*cont_aggs)
         if n_level_nodes * (n_values + 1) <= SINGLE_TASK_ROWS:
             cont = cont.coalesce(1)
-        per_node = cont.groupBy(*group_cols).agg(*node_aggs)
-        per_node = per_node.select(*ikeys, *[F.col(f"_node.{c}").alias(c) for c in node_fields], "_thr", *[c for c in per_node.columns if c not in group_cols])
-        decided = per_node.select(*decided_cols)
-        # A level's decisions are small (one row per node, at most
-        # MAX_ROUTING_SPLITS nodes per level): they come to the driver in one
-        # job and route the rows of the next level through one expression.
-        decided_rows = decided.limit(MAX_LEVEL_NODES + 1).collect()
-        if len(decided_rows) > MAX_LEVEL_NODES:
+        decided = cont.groupBy(*group_cols).agg(*node_aggs).select(*decide(used))
+
+        # A level's decisions are small (one row per node, size-checked):
+        # they come to the driver in one job and route the next level.
+        got = decided.limit(MAX_LEVEL_NODES + 1).collect()
+        if len(got) > MAX_LEVEL_NODES:
             raise ValueError(f"a tree level has more than {MAX_LEVEL_NODES} nodes")
-        decided_schema = decided.schema
-        levels.append(decided_rows)
-        split_rows = [r for r in decided_rows if r["kind"] == "split"]
-        if not split_rows:
+        level = []
+        for r in got:
+            d = r.asDict()
+            kv = tuple(d[k] for k in ikeys)
+            if depth == 0:
+                node = {"kv": kv, "opath": (), "depth": 0, "path": "", "branch": None, "used": list(d["_used0"] or [])}
+            else:
+                node = pending[d["_nid"]]
+            level.append({**d, **node})
+        levels.append(level)
+        splits = [d for d in level if d["kind"] == "split"]
+        if not splits:
             break
-        if len(split_rows) + sum(len(t) for t in splits_by_tree.values()) > MAX_ROUTING_SPLITS:
+        if len(splits) + sum(len(t) for t in splits_by_tree.values()) > MAX_ROUTING_SPLITS:
             raise ValueError(f"more than {MAX_ROUTING_SPLITS} split nodes")
-        for r in split_rows:
-            kv = tuple(r[k] for k in ikeys)
-            splits_by_tree.setdefault(kv, {})[tuple(r["_opath"])] = r
-        n_level_nodes = sum(len(doms[r["split_attribute"]]) for r in split_rows)
+        pending = []
+        for d in splits:
+            splits_by_tree.setdefault(d["kv"], {})[d["opath"]] = d
+            attr = d["split_attribute"]
+            for i, v in enumerate(doms[attr]):
+                step = f"/{attr}={'NULL' if v is None else v}"
+                pending.append(
+                    {
+                        "kv": d["kv"],
+                        "opath": d["opath"] + (i + 1,),
+                        "depth": depth + 1,
+                        "path": d["path"] + step,
+                        "branch": v,
+                        "used": list(d["used"]) + [attr],
+                    }
+                )
+        n_level_nodes = len(pending)
 
     return _node_table(spark, levels, keys, ikeys, key_types, doms, label_texts, label_type)
 
@@ -318,31 +334,28 @@ def _node_table(spark, levels, keys, ikeys, key_types, doms, label_texts, label_
     """The node table from the decided levels: every split gets one child per
     declared value (those without rows are 'empty'), and ids follow
     breadth-first order, which is the order of (depth, ordinal path)."""
-    decided = {}
-    for level in levels:
-        for r in level:
-            decided[(tuple(r[k] for k in ikeys), tuple(r["_opath"]))] = r
+    decided = {(d["kv"], d["opath"]): d for level in levels for d in level}
     trees: dict[tuple, list] = {}
-    for (kv, opath), r in decided.items():
+    for (kv, opath), d in decided.items():
         if not opath:
-            trees.setdefault(kv, []).append((opath, 0, "", None))
-    if not ikeys or ikeys == ["_g"]:
+            trees.setdefault(kv, []).append(((), 0, "", None))
+    if not keys:
         trees.setdefault((0,), [((), 0, "", None)])
-    for (kv, opath), r in decided.items():
-        if r["kind"] != "split":
+    for (kv, opath), d in decided.items():
+        if d["kind"] != "split":
             continue
-        attr = r["split_attribute"]
+        attr = d["split_attribute"]
         for i, v in enumerate(doms[attr]):
             step = f"/{attr}={'NULL' if v is None else v}"
-            trees.setdefault(kv, []).append((opath + (i + 1,), len(opath) + 1, r["_path"] + step, v))
+            trees[kv].append((opath + (i + 1,), len(opath) + 1, d["path"] + step, v))
     zeros = [0] * len(label_texts)
     out = []
     for kv, nodes in trees.items():
         nodes.sort(key=lambda t: (t[1], t[0]))
         ids = {opath: i for i, (opath, _, _, _) in enumerate(nodes)}
         for opath, depth, path, branch in nodes:
-            r = decided.get((kv, opath))
-            kind = r["kind"] if r else "empty"
+            d = decided.get((kv, opath))
+            kind = d["kind"] if d else "empty"
             out.append(
                 (
                     *(kv if keys else ()),
@@ -352,11 +365,11 @@ def _node_table(spark, levels, keys, ikeys, key_types, doms, label_texts, label_
                     branch,
                     path,
                     kind,
-                    r["split_attribute"] if r and kind == "split" else None,
-                    r["gain"] if r and kind == "split" else None,
-                    r["n_rows"] if r else 0,
-                    list(r["label_counts"]) if r else zeros,
-                    r["_pred"] if r and kind == "leaf" else None,
+                    d["split_attribute"] if d and kind == "split" else None,
+                    d["gain"] if d and kind == "split" else None,
+                    d["n_rows"] if d else 0,
+                    list(d["label_counts"]) if d else zeros,
+                    d["_pred"] if d and kind == "leaf" else None,
                 )
             )
     schema = ", ".join(
