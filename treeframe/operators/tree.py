@@ -225,7 +225,7 @@ def fit(
     entries = [F.struct(F.lit("").alias("a"), F.lit(None).cast("int").alias("o"))]
     entries += [F.struct(F.lit(f).alias("a"), F.col(ordcol[f]).alias("o")) for f in features]
     explode_entries = F.inline(F.array(*entries))
-    keep_entry = (F.col("a") == "") | F.col("o").isNotNull()
+    keep_entry = (F.col("a") == "") | (F.col("o").isNotNull() & ~F.array_contains(F.col("_used"), F.col("a")))
     cont_aggs = [F.sum("_w").alias("n_v")] + [
         F.coalesce(F.sum(F.when(F.col("_y") == i + 1, F.col("_w"))), F.lit(0)).alias(f"_c{i}") for i in range(n_labels)
     ]
@@ -234,7 +234,7 @@ def fit(
     node_aggs = [F.max(F.when(is_total, F.col("n_v"))).cast("long").alias("n_rows")]
     node_aggs += [F.max(F.when(is_total, F.col(f"_c{i}"))).cast("long").alias(f"_n{i}") for i in range(n_labels)]
     node_aggs += [F.sum(F.when(F.col("a") == f, cond_term)).alias(f"_h{j}") for j, f in enumerate(features)]
-    group_cols = [*ikeys, "_used0", "_thr", "_nid"]
+    group_cols = [*ikeys, "_used0", "_thr", "_nid", "_used"]
 
     def decide(used: Column) -> list:
         n = F.col("n_rows").cast("double")
@@ -260,7 +260,7 @@ def fit(
             *ikeys,
             "_used0",
             "_nid",
-            used.alias("_used"),
+            "_used",
             "n_rows",
             counts_arr.alias("label_counts"),
             F.when(is_leaf, F.lit("leaf")).otherwise(F.lit("split")).alias("kind"),
@@ -269,6 +269,7 @@ def fit(
             F.when(is_leaf, majority).alias("_pred"),
         ]
 
+    decided_cols = decide(F.col("_used"))
     levels: list[list] = []
     splits_by_tree: dict = {}
     pending: list = []
@@ -280,14 +281,14 @@ def fit(
             nid = route_to_level(splits_by_tree, pending)
             used_by_nid = F.array(*[literal(node["used"], "array<string>") for node in pending])
             used = F.element_at(used_by_nid, F.col("_nid") + 1)
-        frontier = weighted.select(*ikeys, "_used0", "_thr", nid.alias("_nid"), *ordcol.values(), "_y", "_w").where(
-            F.col("_nid").isNotNull()
-        )
+        frontier = weighted.select(
+            *ikeys, "_used0", "_thr", nid.alias("_nid"), *ordcol.values(), "_y", "_w"
+        ).where(F.col("_nid").isNotNull()).withColumn("_used", used)
         cont = frontier.select(*group_cols, "_y", "_w", explode_entries).where(keep_entry)
         cont = cont.groupBy(*group_cols, "a", "o").agg(*cont_aggs)
         if n_level_nodes * (n_values + 1) <= SINGLE_TASK_ROWS:
             cont = cont.coalesce(1)
-        decided = cont.groupBy(*group_cols).agg(*node_aggs).select(*decide(used))
+        decided = cont.groupBy(*group_cols).agg(*node_aggs).select(*decided_cols)
 
         # A level's decisions are small (one row per node, size-checked):
         # they come to the driver in one job and route the next level.
