@@ -298,7 +298,7 @@ def fit(
         level = []
         for r in got:
             d = r.asDict()
-            kv = tuple(d[k] for k in ikeys)
+            kv = tuple(tuple(d[k]) if isinstance(d[k], list) else d[k] for k in ikeys)
             if depth == 0:
                 node = {"kv": kv, "opath": (), "depth": 0, "path": "", "branch": None, "used": list(d["_used0"] or [])}
             else:
@@ -359,7 +359,7 @@ def _node_table(spark, levels, keys, ikeys, key_types, doms, label_texts, label_
             kind = d["kind"] if d else "empty"
             out.append(
                 (
-                    *(kv if keys else ()),
+                    *([list(v) if isinstance(v, tuple) else v for v in kv] if keys else []),
                     ids[opath],
                     ids[opath[:-1]] if opath else None,
                     depth,
