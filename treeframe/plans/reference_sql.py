@@ -289,6 +289,118 @@ SELECT attribute, CAST((SELECT n FROM n) AS BIGINT) AS n_rows, (SELECT entropy F
 FROM cond
 """
 
+
+# Every record scored by every published tree: a walk from the root, unrolled
+# to eight steps (deeper than any published tree), taking the smallest child
+# whose branch value equals the record's value of the split attribute.
+_SCORED = """, trees AS (SELECT DISTINCT * FROM saved_trees
+), roots AS (SELECT tree_id, min(node_id) AS node_id FROM trees WHERE parent_id IS NULL GROUP BY tree_id
+), edges AS (SELECT tree_id, parent_id, branch_value, min(node_id) AS child FROM trees
+             WHERE parent_id IS NOT NULL GROUP BY ALL
+), info AS (SELECT DISTINCT tree_id, node_id, kind, split_attribute, prediction FROM trees
+), s0 AS (SELECT f.file_name, f.line_no, f.verified, f.vine, f.body_bucket, f.star_bucket, f.helpful,
+                 f.review_date, r.tree_id, r.node_id FROM feats f CROSS JOIN roots r
+), s1 AS (
+  SELECT s.* REPLACE (coalesce(e.child, s.node_id) AS node_id)
+  FROM s0 s
+  LEFT JOIN info i ON i.tree_id = s.tree_id AND i.node_id = s.node_id
+  LEFT JOIN edges e ON e.tree_id = s.tree_id AND e.parent_id = s.node_id AND i.kind = 'split'
+       AND e.branch_value = CASE i.split_attribute
+             WHEN 'verified' THEN CAST(s.verified AS VARCHAR) WHEN 'vine' THEN CAST(s.vine AS VARCHAR)
+             WHEN 'body_bucket' THEN CAST(s.body_bucket AS VARCHAR) WHEN 'star_bucket' THEN CAST(s.star_bucket AS VARCHAR) END
+),
+s2 AS (
+  SELECT s.* REPLACE (coalesce(e.child, s.node_id) AS node_id)
+  FROM s1 s
+  LEFT JOIN info i ON i.tree_id = s.tree_id AND i.node_id = s.node_id
+  LEFT JOIN edges e ON e.tree_id = s.tree_id AND e.parent_id = s.node_id AND i.kind = 'split'
+       AND e.branch_value = CASE i.split_attribute
+             WHEN 'verified' THEN CAST(s.verified AS VARCHAR) WHEN 'vine' THEN CAST(s.vine AS VARCHAR)
+             WHEN 'body_bucket' THEN CAST(s.body_bucket AS VARCHAR) WHEN 'star_bucket' THEN CAST(s.star_bucket AS VARCHAR) END
+),
+s3 AS (
+  SELECT s.* REPLACE (coalesce(e.child, s.node_id) AS node_id)
+  FROM s2 s
+  LEFT JOIN info i ON i.tree_id = s.tree_id AND i.node_id = s.node_id
+  LEFT JOIN edges e ON e.tree_id = s.tree_id AND e.parent_id = s.node_id AND i.kind = 'split'
+       AND e.branch_value = CASE i.split_attribute
+             WHEN 'verified' THEN CAST(s.verified AS VARCHAR) WHEN 'vine' THEN CAST(s.vine AS VARCHAR)
+             WHEN 'body_bucket' THEN CAST(s.body_bucket AS VARCHAR) WHEN 'star_bucket' THEN CAST(s.star_bucket AS VARCHAR) END
+),
+s4 AS (
+  SELECT s.* REPLACE (coalesce(e.child, s.node_id) AS node_id)
+  FROM s3 s
+  LEFT JOIN info i ON i.tree_id = s.tree_id AND i.node_id = s.node_id
+  LEFT JOIN edges e ON e.tree_id = s.tree_id AND e.parent_id = s.node_id AND i.kind = 'split'
+       AND e.branch_value = CASE i.split_attribute
+             WHEN 'verified' THEN CAST(s.verified AS VARCHAR) WHEN 'vine' THEN CAST(s.vine AS VARCHAR)
+             WHEN 'body_bucket' THEN CAST(s.body_bucket AS VARCHAR) WHEN 'star_bucket' THEN CAST(s.star_bucket AS VARCHAR) END
+),
+s5 AS (
+  SELECT s.* REPLACE (coalesce(e.child, s.node_id) AS node_id)
+  FROM s4 s
+  LEFT JOIN info i ON i.tree_id = s.tree_id AND i.node_id = s.node_id
+  LEFT JOIN edges e ON e.tree_id = s.tree_id AND e.parent_id = s.node_id AND i.kind = 'split'
+       AND e.branch_value = CASE i.split_attribute
+             WHEN 'verified' THEN CAST(s.verified AS VARCHAR) WHEN 'vine' THEN CAST(s.vine AS VARCHAR)
+             WHEN 'body_bucket' THEN CAST(s.body_bucket AS VARCHAR) WHEN 'star_bucket' THEN CAST(s.star_bucket AS VARCHAR) END
+),
+s6 AS (
+  SELECT s.* REPLACE (coalesce(e.child, s.node_id) AS node_id)
+  FROM s5 s
+  LEFT JOIN info i ON i.tree_id = s.tree_id AND i.node_id = s.node_id
+  LEFT JOIN edges e ON e.tree_id = s.tree_id AND e.parent_id = s.node_id AND i.kind = 'split'
+       AND e.branch_value = CASE i.split_attribute
+             WHEN 'verified' THEN CAST(s.verified AS VARCHAR) WHEN 'vine' THEN CAST(s.vine AS VARCHAR)
+             WHEN 'body_bucket' THEN CAST(s.body_bucket AS VARCHAR) WHEN 'star_bucket' THEN CAST(s.star_bucket AS VARCHAR) END
+),
+s7 AS (
+  SELECT s.* REPLACE (coalesce(e.child, s.node_id) AS node_id)
+  FROM s6 s
+  LEFT JOIN info i ON i.tree_id = s.tree_id AND i.node_id = s.node_id
+  LEFT JOIN edges e ON e.tree_id = s.tree_id AND e.parent_id = s.node_id AND i.kind = 'split'
+       AND e.branch_value = CASE i.split_attribute
+             WHEN 'verified' THEN CAST(s.verified AS VARCHAR) WHEN 'vine' THEN CAST(s.vine AS VARCHAR)
+             WHEN 'body_bucket' THEN CAST(s.body_bucket AS VARCHAR) WHEN 'star_bucket' THEN CAST(s.star_bucket AS VARCHAR) END
+),
+s8 AS (
+  SELECT s.* REPLACE (coalesce(e.child, s.node_id) AS node_id)
+  FROM s7 s
+  LEFT JOIN info i ON i.tree_id = s.tree_id AND i.node_id = s.node_id
+  LEFT JOIN edges e ON e.tree_id = s.tree_id AND e.parent_id = s.node_id AND i.kind = 'split'
+       AND e.branch_value = CASE i.split_attribute
+             WHEN 'verified' THEN CAST(s.verified AS VARCHAR) WHEN 'vine' THEN CAST(s.vine AS VARCHAR)
+             WHEN 'body_bucket' THEN CAST(s.body_bucket AS VARCHAR) WHEN 'star_bucket' THEN CAST(s.star_bucket AS VARCHAR) END
+), scored AS (
+  SELECT s.tree_id, s.file_name, s.line_no, s.node_id, s.review_date, s.helpful,
+         CASE WHEN i.kind = 'leaf' THEN i.prediction END AS prediction
+  FROM s8 s LEFT JOIN info i ON i.tree_id = s.tree_id AND i.node_id = s.node_id
+)"""
+
+SCORED_REVIEW_EXPORT_SQL = _with(
+    _SCORED + """
+SELECT tree_id, file_name, line_no, node_id, prediction, coalesce(prediction = helpful, false) AS is_correct FROM scored"""
+)
+
+SAVED_TREE_ACCURACY_SQL = _with(
+    _SCORED + """, acc AS (
+  SELECT tree_id, count(*) AS n_rows, count(*) FILTER (WHERE prediction IS NULL) AS n_abstain,
+         count(*) FILTER (WHERE prediction = helpful) AS n_correct FROM scored GROUP BY tree_id
+)
+SELECT t.tree_id, CAST(coalesce(n_rows, 0) AS BIGINT) AS n_rows, CAST(coalesce(n_abstain, 0) AS BIGINT) AS n_abstain,
+       CAST(coalesce(n_correct, 0) AS BIGINT) AS n_correct, 100.0 * n_correct / nullif(n_rows, 0) AS accuracy_pct
+FROM (SELECT DISTINCT tree_id FROM saved_trees) t LEFT JOIN acc USING (tree_id)"""
+)
+
+SAVED_TREE_ACCURACY_BY_MONTH_SQL = _with(
+    _SCORED + """
+SELECT tree_id, strftime(review_date, '%Y-%m') AS review_month, CAST(count(*) AS BIGINT) AS n_rows,
+       CAST(count(*) FILTER (WHERE prediction = helpful) AS BIGINT) AS n_correct,
+       100.0 * count(*) FILTER (WHERE prediction = helpful) / count(*) AS accuracy_pct
+FROM scored GROUP BY ALL"""
+)
+
+
 ORACLES: dict[str, str] = {
     "review_features": REVIEW_FEATURES_SQL,
     "int_or_default": INT_OR_DEFAULT_SQL,
@@ -323,5 +435,9 @@ ORACLES: dict[str, str] = {
     "gain_by_review_year": GAIN_BY_REVIEW_YEAR_SQL,
     "label_rate_by_arrival_month": LABEL_RATE_BY_ARRIVAL_MONTH_SQL,
     "saved_tree_rules": SAVED_TREE_RULES_SQL,
+    "scored_review_export": SCORED_REVIEW_EXPORT_SQL,
+    "saved_tree_accuracy": SAVED_TREE_ACCURACY_SQL,
+    "streaming_saved_tree_accuracy": SAVED_TREE_ACCURACY_SQL,
+    "saved_tree_accuracy_by_month": SAVED_TREE_ACCURACY_BY_MONTH_SQL,
     "document_quality_gains": DOCUMENT_QUALITY_GAINS_SQL,
 }
