@@ -401,6 +401,35 @@ FROM scored GROUP BY ALL"""
 )
 
 
+# Terminal nodes with their rules, joined to the records each node receives.
+SAVED_TREE_RULE_COVERAGE_SQL = (
+    "WITH RECURSIVE "
+    + REVIEW_RECORDS_CTE.strip()
+    + _SCORED
+    + """, up AS (
+  SELECT t.tree_id, t.node_id AS leaf_id, t.kind, t.prediction, t.parent_id AS parent,
+         t.branch_value, CAST([] AS VARCHAR[]) AS conds
+  FROM saved_trees t WHERE t.kind IN ('leaf', 'empty')
+  UNION ALL
+  SELECT u.tree_id, u.leaf_id, u.kind, u.prediction, p.parent_id, p.branch_value,
+         list_prepend(p.split_attribute || '=' || u.branch_value, u.conds)
+  FROM up u JOIN saved_trees p ON p.tree_id = u.tree_id AND p.node_id = u.parent
+), rule_rows AS (
+  SELECT tree_id, leaf_id AS node_id, kind, prediction,
+         CASE WHEN list_contains(list_transform(conds, lambda c: c IS NULL), true) THEN NULL
+              ELSE array_to_string(conds, ' AND ') END AS rule
+  FROM up WHERE parent IS NULL
+), reached AS (
+  SELECT tree_id, node_id, count(*) AS n_rows, count(*) FILTER (WHERE prediction = helpful) AS n_correct
+  FROM scored GROUP BY ALL
+)
+SELECT coalesce(r.tree_id, c.tree_id) AS tree_id, coalesce(r.node_id, c.node_id) AS node_id,
+       coalesce(r.kind, 'split') AS kind, r.rule, r.prediction,
+       CAST(coalesce(c.n_rows, 0) AS BIGINT) AS n_rows, CAST(coalesce(c.n_correct, 0) AS BIGINT) AS n_correct,
+       100.0 * c.n_correct / nullif(c.n_rows, 0) AS accuracy_pct
+FROM rule_rows r FULL JOIN reached c ON c.tree_id = r.tree_id AND c.node_id = r.node_id"""
+)
+
 ORACLES: dict[str, str] = {
     "review_features": REVIEW_FEATURES_SQL,
     "int_or_default": INT_OR_DEFAULT_SQL,
@@ -439,5 +468,6 @@ ORACLES: dict[str, str] = {
     "saved_tree_accuracy": SAVED_TREE_ACCURACY_SQL,
     "streaming_saved_tree_accuracy": SAVED_TREE_ACCURACY_SQL,
     "saved_tree_accuracy_by_month": SAVED_TREE_ACCURACY_BY_MONTH_SQL,
+    "saved_tree_rule_coverage": SAVED_TREE_RULE_COVERAGE_SQL,
     "document_quality_gains": DOCUMENT_QUALITY_GAINS_SQL,
 }
