@@ -45,6 +45,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from treeframe.operators.domains import as_text, text_of
+from treeframe.operators import sqltext as Q
 from treeframe.operators.joins import join_on
 from treeframe.operators.stats import GAIN_DECIMALS
 from treeframe.session import materialize
@@ -180,44 +181,36 @@ def fit(
     n_values = sum(len(v) for v in doms.values())
     n_labels = len(label_texts)
 
-    def literal(value, dtype: str) -> Column:
-        if isinstance(value, (list, tuple)):
-            return F.array(*[F.lit(v) for v in value]).cast(dtype)
-        return F.lit(value).cast(dtype)
-
     # A node is identified by its tree key and its ordinal path (the declared
     # positions of the values along its branch). The nodes waiting to be
     # decided at a level are numbered 0, 1, ...; each row carries the number
     # of the node it has reached (``_nid``), given by one CASE expression
     # built from the splits decided so far.
-    def walk(tree_splits: dict, opath: tuple, depth: int, index: dict):
+    def walk(tree_splits: dict, opath: tuple, index: dict) -> str | None:
         attr = tree_splits[opath]["split_attribute"]
-        expr = None
+        whens = []
         for i in range(len(doms[attr])):
             child = opath + (i + 1,)
             if child in tree_splits:
-                sub = walk(tree_splits, child, depth, index)
+                sub = walk(tree_splits, child, index)
             else:
-                sub = F.lit(index[child]) if child in index else None
+                sub = str(index[child]) if child in index else None
             if sub is not None:
-                test = F.col(ordcol[attr]) == F.lit(i + 1)
-                expr = F.when(test, sub) if expr is None else expr.when(test, sub)
-        return expr
+                whens.append(f"WHEN {Q.ident(ordcol[attr])} = {i + 1} THEN {sub}")
+        return f"CASE {' '.join(whens)} END" if whens else None
 
     def route_to_level(splits_by_tree: dict, pending: list) -> Column:
         by_tree: dict = {}
         for nid, node in enumerate(pending):
             by_tree.setdefault(node["kv"], {})[node["opath"]] = nid
-        expr = None
+        whens = []
         for kv, index in by_tree.items():
-            sub = walk(splits_by_tree[kv], (), len(next(iter(index))), index)
+            sub = walk(splits_by_tree[kv], (), index)
             if sub is None:
                 continue
-            test = F.lit(True)
-            for k, v in zip(ikeys, kv):
-                test = test & F.col(k).eqNullSafe(literal(v, key_types[k]))
-            expr = F.when(test, sub) if expr is None else expr.when(test, sub)
-        return expr if expr is not None else F.lit(None).cast("int")
+            test = " AND ".join(f"{Q.ident(k)} <=> {Q.literal(v, key_types[k])}" for k, v in zip(ikeys, kv))
+            whens.append(f"WHEN {test} THEN {sub}")
+        return F.expr(f"CASE {' '.join(whens)} END") if whens else F.lit(None).cast("int")
 
     # The level step's aggregations name columns only, so they are built once.
     # Label counts per (node, attribute, declared position); the entry with
@@ -279,8 +272,8 @@ def fit(
             nid, used = F.lit(0), F.col("_used0")
         else:
             nid = route_to_level(splits_by_tree, pending)
-            used_by_nid = F.array(*[literal(node["used"], "array<string>") for node in pending])
-            used = F.element_at(used_by_nid, F.col("_nid") + 1)
+            used_by_nid = "array(" + ", ".join(Q.literal(node["used"], "array<string>") for node in pending) + ")"
+            used = F.element_at(F.expr(used_by_nid), F.col("_nid") + 1)
         frontier = weighted.select(
             *ikeys, "_used0", "_thr", nid.alias("_nid"), *ordcol.values(), "_y", "_w"
         ).where(F.col("_nid").isNotNull()).withColumn("_used", used)
@@ -395,8 +388,8 @@ def _collect_nodes(nodes: DataFrame, keys: Sequence[str], limit: int) -> list |
     return None if len(got) > limit else got
 
 
-def _tree_expression(tree_rows, features: Sequence[str], prediction_type: str, with_visits: bool = False) -> Column:
-    """A struct(node_id, prediction[, visits]) expression routing one row through one tree.
+def _tree_expression(tree_rows, features: Sequence[str], prediction_type: str, with_visits: bool = False) -> str:
+    """SQL text of a struct(node_id, prediction[, visits]) routing one row through one tree.
 
     From the root (parent_id NULL, smallest node_id), a row moves to the first
     child, by node_id, whose branch_value equals its value of the node's split
@@ -408,33 +401,35 @@ def _tree_expression(tree_rows, features: Sequence[str], prediction_type: str, w
         if r["parent_id"] is not None:
             children.setdefault(r["parent_id"], []).append(r)
     roots = sorted((r for r in tree_rows if r["parent_id"] is None), key=lambda r: r["node_id"])
-    texts = {f: as_text(F.col(f)) for f in features}
+    known = set(features)
     visit_type = "array<struct<node_id:bigint,split_attribute:string>>"
 
     def stop(node_id, prediction, visits):
         fields = [
-            F.lit(node_id).cast("long").alias("node_id"),
-            F.lit(prediction).cast(prediction_type).alias("prediction"),
+            f"'node_id', {Q.literal(node_id, 'bigint')}",
+            f"'prediction', {Q.literal(prediction, prediction_type)}",
         ]
         if with_visits:
-            arr = F.array(*[F.struct(F.lit(n).cast("long").alias("node_id"), F.lit(a).alias("split_attribute")) for n, a in visits])
-            fields.append(arr.cast(visit_type).alias("visits"))
-        return F.struct(*fields)
+            items = ", ".join(
+                f"named_struct('node_id', {Q.literal(n, 'bigint')}, 'split_attribute', {Q.literal(a, 'string')})"
+                for n, a in visits
+            )
+            fields.append(f"'visits', CAST(array({items}) AS {visit_type})")
+        return "named_struct(" + ", ".join(fields) + ")"
 
     def build(r, visits):
         if r["kind"] == "leaf":
             return stop(r["node_id"], r["prediction"], visits)
         kids = sorted(children.get(r["node_id"], []), key=lambda k: k["node_id"])
         attr = r["split_attribute"]
-        if r["kind"] != "split" or attr not in texts or not kids or any(n == r["node_id"] for n, _ in visits):
+        if r["kind"] != "split" or attr not in known or not kids or any(n == r["node_id"] for n, _ in visits):
             return stop(r["node_id"], None, visits)
         here = visits + [(r["node_id"], attr)]
-        expr = None
-        for k in kids:
-            test = texts[attr].eqNullSafe(F.lit(k["branch_value"]))
-            sub = build(k, here)
-            expr = F.when(test, sub) if expr is None else expr.when(test, sub)
-        return expr.otherwise(stop(r["node_id"], None, here))
+        value = Q.as_text(attr)
+        whens = " ".join(
+            f"WHEN {value} <=> {Q.literal(k['branch_value'], 'string')} THEN {build(k, here)}" for k in kids
+        )
+        return f"CASE {whens} ELSE {stop(r['node_id'], None, here)} END"
 
     if not roots:
         return stop(None, None, [])
@@ -449,16 +444,15 @@ def route_expression(
     for r in nodes_rows:
         trees.setdefault(tuple(r[k] for k in keys), []).append(r)
     if not keys:
-        return _tree_expression(trees.get((), []), features, prediction_type, with_visits)
-    expr = None
+        return F.expr(_tree_expression(trees.get((), []), features, prediction_type, with_visits))
+    whens = []
     for kv, rows_ in trees.items():
-        test = F.lit(True)
-        for k, v in zip(keys, kv):
-            test = test & F.col(k).eqNullSafe(F.lit(v))
-        sub = _tree_expression(rows_, features, prediction_type, with_visits)
-        expr = F.when(test, sub) if expr is None else expr.when(test, sub)
+        test = " AND ".join(f"{Q.ident(k)} <=> {Q.literal(v)}" for k, v in zip(keys, kv))
+        whens.append(f"WHEN {test} THEN {_tree_expression(rows_, features, prediction_type, with_visits)}")
     none = _tree_expression([], features, prediction_type, with_visits)
-    return none if expr is None else expr.otherwise(none)
+    if not whens:
+        return F.expr(none)
+    return F.expr(f"CASE {' '.join(whens)} ELSE {none} END")
 
 
 def visited_splits(rows: DataFrame, nodes: DataFrame, features: Sequence[str], tree_keys: Sequence[str] = ()) -> DataFrame:
