@@ -81,3 +81,15 @@ def test_predict_rows_agree_with_counts(spark, data_root):
     assert per_row.count() == acc["n_test"]
     assert per_row.where(F.col("is_correct")).count() == acc["n_correct"]
     assert per_row.select(*L.LINE_KEY).distinct().count() == acc["n_test"]
+
+
+def test_depth_profile_accounts_for_the_tree(spark, data_root):
+    tables = os.path.join(data_root, "sf0.1")
+    rows = trees.tree_depth_profile(spark, tables).orderBy("depth").collect()
+    nodes = trees.id3_fit(spark, tables).collect()
+    acc = trees.accuracy(spark, tables).first()
+    assert [r["depth"] for r in rows] == list(range(len(rows)))
+    assert sum(r["n_nodes"] for r in rows) == len(nodes)
+    assert sum(r["n_test"] for r in rows) == acc["n_test"]
+    assert sum(r["n_correct"] for r in rows) == acc["n_correct"]
+    assert sum(r["n_train"] for r in rows) == [n for n in nodes if n["depth"] == 0][0]["n_rows"]

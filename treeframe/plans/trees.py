@@ -315,3 +315,31 @@ def review_job(lines: DataFrame, model_path: str | None = None, leaf_threshold:
         "n_lines", "n_header", "n_malformed", "n_train", "n_test", "n_correct", "accuracy_pct",
         "n_splits", "n_leaves", "n_empty",
     )
+
+
+def tree_depth_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per depth of the fitted tree: its nodes by kind, and the training and held-out
+    rows that end at that depth with the held-out accuracy there, to see where
+    extra depth stops paying off. Held-out rows are scored from the collapsed
+    counts, so the records are read once."""
+    m = ReviewModel(spark, tables_dir)
+    nodes = m.nodes()
+    scored = RM.score_counts(m.test, nodes)
+    hits = scored.groupBy("node_id").agg(
+        F.sum("n").cast("long").alias("_n_test"),
+        F.sum(F.when(F.col("is_correct"), F.col("n")).otherwise(0)).cast("long").alias("_n_correct"),
+    )
+    per_node = nodes.join(hits, "node_id", "left")
+    terminal = F.col("kind").isin("leaf", "empty")
+    out = per_node.groupBy("depth").agg(
+        F.count(F.lit(1)).alias("n_nodes"),
+        F.count_if(F.col("kind") == "split").alias("n_splits"),
+        F.count_if(F.col("kind") == "leaf").alias("n_leaves"),
+        F.count_if(F.col("kind") == "empty").alias("n_empty"),
+        F.coalesce(F.sum(F.when(terminal, F.col("n_rows"))), F.lit(0)).cast("long").alias("n_train"),
+        F.coalesce(F.sum("_n_test"), F.lit(0)).cast("long").alias("n_test"),
+        F.coalesce(F.sum("_n_correct"), F.lit(0)).cast("long").alias("n_correct"),
+    )
+    return out.withColumn(
+        "accuracy_pct", F.try_divide(100.0 * F.col("n_correct").cast("double"), F.col("n_test").cast("double"))
+    )
