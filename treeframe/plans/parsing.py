@@ -148,3 +148,50 @@ def approx_body_length_quantiles(spark: SparkSession, tables_dir: str) -> DataFr
 def review_features_with_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Feature rows plus marketplace and review_date."""
     return FT.review_features_with_dates(review_lines(spark, tables_dir))
+
+
+def duplicate_review_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per side of the split: review ids that occur more than once (re-delivered
+    files, doubled lines) and the extra rows they add to training or testing.
+
+    One aggregation by review_id (map-side combined, so an id repeated many
+    times costs no more than others), then a tiny one by side. Both sides are
+    always present. Columns: side, n_records, n_ids, n_repeated_ids,
+    n_extra_rows, extra_share.
+    """
+    recs = L.records(review_lines(spark, tables_dir)).select(L.field("review_id").alias("review_id"))
+    per_id = recs.groupBy("review_id").agg(F.count(F.lit(1)).alias("n"))
+    per_id = per_id.withColumn(
+        "side", F.when(subsets.is_train("review_id"), F.lit("train")).otherwise(F.lit("test"))
+    )
+    totals = per_id.agg(
+        *[
+            F.coalesce(F.sum(F.when(F.col("side") == s, c)), F.lit(0)).cast("long").alias(f"{s}_{name}")
+            for s in ("train", "test")
+            for name, c in (
+                ("n_records", F.col("n")),
+                ("n_ids", F.lit(1)),
+                ("n_repeated_ids", F.when(F.col("n") > 1, 1).otherwise(0)),
+                ("n_extra_rows", F.col("n") - 1),
+            )
+        ]
+    )
+    rows = totals.select(
+        F.inline(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(s).alias("side"),
+                        F.col(f"{s}_n_records").alias("n_records"),
+                        F.col(f"{s}_n_ids").alias("n_ids"),
+                        F.col(f"{s}_n_repeated_ids").alias("n_repeated_ids"),
+                        F.col(f"{s}_n_extra_rows").alias("n_extra_rows"),
+                    )
+                    for s in ("train", "test")
+                ]
+            )
+        )
+    )
+    return rows.withColumn(
+        "extra_share", F.try_divide(F.col("n_extra_rows").cast("double"), F.col("n_records").cast("double"))
+    )

@@ -430,6 +430,18 @@ SELECT coalesce(r.tree_id, c.tree_id) AS tree_id, coalesce(r.node_id, c.node_id)
 FROM rule_rows r FULL JOIN reached c ON c.tree_id = r.tree_id AND c.node_id = r.node_id"""
 )
 
+DUPLICATE_REVIEW_PROFILE_SQL = _with(
+    """, per_id AS (
+  SELECT review_id, count(*) AS n, CASE WHEN bool_or(is_train) THEN 'train' ELSE 'test' END AS side
+  FROM feats GROUP BY review_id
+), sides AS (SELECT * FROM (VALUES ('train'), ('test')) t(side))
+SELECT s.side, CAST(coalesce(sum(p.n), 0) AS BIGINT) AS n_records, CAST(count(p.review_id) AS BIGINT) AS n_ids,
+       CAST(count(p.review_id) FILTER (WHERE p.n > 1) AS BIGINT) AS n_repeated_ids,
+       CAST(coalesce(sum(p.n - 1), 0) AS BIGINT) AS n_extra_rows,
+       sum(p.n - 1) / nullif(sum(p.n), 0) AS extra_share
+FROM sides s LEFT JOIN per_id p ON p.side = s.side GROUP BY s.side"""
+)
+
 ORACLES: dict[str, str] = {
     "review_features": REVIEW_FEATURES_SQL,
     "int_or_default": INT_OR_DEFAULT_SQL,
@@ -470,4 +482,5 @@ ORACLES: dict[str, str] = {
     "saved_tree_accuracy_by_month": SAVED_TREE_ACCURACY_BY_MONTH_SQL,
     "saved_tree_rule_coverage": SAVED_TREE_RULE_COVERAGE_SQL,
     "document_quality_gains": DOCUMENT_QUALITY_GAINS_SQL,
+    "duplicate_review_profile": DUPLICATE_REVIEW_PROFILE_SQL,
 }
