@@ -2,15 +2,16 @@
 
 Training (``fit``)
     ID3 needs the data only through counts, so the training rows are read
-    once and collapsed to one weighted row per (tree, feature values, label).
-    The trees then grow one level at a time: a grouped count gives every
-    node's size and label counts, ``information_gain`` with the node id as a
-    group key scores every candidate attribute of every node at once, and a
-    join routes the weighted rows to the children of the chosen split. All
-    nodes of all trees of a level are decided by the same few jobs, so the
-    number of jobs grows with the depth (at most one level per feature), not
-    with the number of nodes. Each level is checkpointed, which keeps plans
-    small and lets a lost executor recompute only the current level.
+    once and collapsed to one weighted row per (tree, feature values, label),
+    which is checkpointed. The trees then grow one level at a time. One CASE
+    expression, built from the splits decided so far, gives each weighted row
+    the number of the node it has reached; one grouped count gives every node
+    of the level its label counts per attribute value; and the gains, the
+    best split and the leaf decisions are column expressions over those
+    counts. The level's decisions (one row per node, size-checked) come back
+    to the driver to build the next level's expression. All nodes of all
+    trees of a level are decided by one job, so the number of jobs grows with
+    the depth (at most one level per feature), not with the number of nodes.
 
     Several trees can grow together: ``tree_keys`` name columns that select a
     tree (a marketplace, a fold, a threshold), and each tree gets its own
