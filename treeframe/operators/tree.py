@@ -42,10 +42,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from treeframe.operators.domains import as_text, text_of
+from treeframe.operators.domains import as_text, collect_domains, text_of
 from treeframe.operators import sqltext as Q
 from treeframe.operators.joins import join_on
 from treeframe.operators.stats import GAIN_DECIMALS
@@ -147,8 +147,6 @@ def fit(
     positions of the values along its branch; breadth-first numbering is the
     order of (depth, ordinal path), so ids are assigned once at the end.
     """
-    from treeframe.operators.domains import collect_domains
-
     spark = rows.sparkSession
     features = list(features)
     keys = list(tree_keys)
