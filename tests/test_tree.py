@@ -222,3 +222,15 @@ def test_children_counts_sum_to_parent(spark, threshold):
             kids = [k for k in rows if k["parent_id"] == r["node_id"]]
             assert sum(k["n_rows"] for k in kids) == r["n_rows"]
             assert 0 <= r["gain"] <= 1
+
+
+def test_join_routing_matches_expression_routing(spark, monkeypatch):
+    rnd = random.Random(11)
+    rows = [(rnd.choice("ab"), rnd.choice("123"), rnd.choice("uv"), rnd.choice(["t", "f"]), rnd.choice(["k1", "k2"])) for _ in range(200)]
+    df = spark.createDataFrame(rows, "p string, q string, r string, y string, key string")
+    dom = domain_df(spark, {"p": ["a", "b"], "q": ["1", "2", "3"], "r": ["u", "v"]})
+    by_expression = tree.fit(df, ["p", "q", "r"], "y", dom, ["t", "f"], 3, tree_keys=["key"])
+    expected = sorted(tuple(r) for r in by_expression.withColumn("gain", F.round("gain", 9)).collect())
+    monkeypatch.setattr(tree, "MAX_ROUTING_SPLITS", 0)
+    by_join = tree.fit(df, ["p", "q", "r"], "y", dom, ["t", "f"], 3, tree_keys=["key"])
+    assert sorted(tuple(r) for r in by_join.withColumn("gain", F.round("gain", 9)).collect()) == expected

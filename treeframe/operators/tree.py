@@ -9,7 +9,8 @@ Training (``fit``)
     of the level its label counts per attribute value; and the gains, the
     best split and the leaf decisions are column expressions over those
     counts. The level's decisions (one row per node, size-checked) come back
-    to the driver to build the next level's expression. All nodes of all
+    to the driver to build the next level's expression (for very large trees
+    the rows move down by a join on the node number instead). All nodes of all
     trees of a level are decided by one job, so the number of jobs grows with
     the depth (at most one level per feature), not with the number of nodes.
 
@@ -96,13 +97,22 @@ def _split_terms(counts: list[Column], n_v: Column) -> Column:
 # single task; larger levels keep Spark's partitioning.
 SINGLE_TASK_ROWS = 2_000_000
 
-# Most split nodes a fit may hold; the rows of each level are routed by one
-# expression built from them.
+# Most split nodes routed by one expression built from them; beyond this the
+# rows of each level are routed by a join on the node number.
 MAX_ROUTING_SPLITS = 10_000
 # Most nodes of one level.
 MAX_LEVEL_NODES = 200_000
 
 
+def _ordinal_of(attribute: Column, features: Sequence[str], ordcol: dict) -> Column:
+    """The row's declared position of the feature named by ``attribute``."""
+    expr = None
+    for f in features:
+        test = attribute == F.lit(f)
+        expr = F.when(test, F.col(ordcol[f])) if expr is None else expr.when(test, F.col(ordcol[f]))
+    return expr
+
+
 def _lookup_map(pairs) -> Column:
     items = []
     for k, v in pairs:
@@ -266,16 +276,23 @@ def fit(
     splits_by_tree: dict = {}
     pending: list = []
     n_level_nodes = weighted.count() if keys else 1
+    n_splits = 0
+    # Rows of the current level when routed by joins (trees too large for
+    # one routing expression); None while expressions route them.
+    routed = None
     for depth in range(len(features) + 1):
         if depth == 0:
-            nid, used = F.lit(0), F.col("_used0")
-        else:
+            frontier = weighted.select(
+                *ikeys, "_used0", "_thr", F.lit(0).alias("_nid"), *ordcol.values(), "_y", "_w"
+            ).withColumn("_used", F.col("_used0"))
+        elif routed is None:
             nid = route_to_level(splits_by_tree, pending)
             used_by_nid = "array(" + ", ".join(Q.literal(node["used"], "array<string>") for node in pending) + ")"
-            used = F.element_at(F.expr(used_by_nid), F.col("_nid") + 1)
-        frontier = weighted.select(
-            *ikeys, "_used0", "_thr", nid.alias("_nid"), *ordcol.values(), "_y", "_w"
-        ).where(F.col("_nid").isNotNull()).withColumn("_used", used)
+            frontier = weighted.select(
+                *ikeys, "_used0", "_thr", nid.alias("_nid"), *ordcol.values(), "_y", "_w"
+            ).where(F.col("_nid").isNotNull()).withColumn("_used", F.element_at(F.expr(used_by_nid), F.col("_nid") + 1))
+        else:
+            frontier = routed
         cont = frontier.select(*group_cols, "_y", "_w", explode_entries).where(keep_entry)
         cont = cont.groupBy(*group_cols, "a", "o").agg(*cont_aggs)
         if n_level_nodes * (n_values + 1) <= SINGLE_TASK_ROWS:
@@ -300,12 +317,14 @@ def fit(
         splits = [d for d in level if d["kind"] == "split"]
         if not splits:
             break
-        if len(splits) + sum(len(t) for t in splits_by_tree.values()) > MAX_ROUTING_SPLITS:
-            raise ValueError(f"more than {MAX_ROUTING_SPLITS} split nodes")
+        n_splits += len(splits)
         pending = []
+        first_child = []
         for d in splits:
             splits_by_tree.setdefault(d["kv"], {})[d["opath"]] = d
             attr = d["split_attribute"]
+            key_values = [list(v) if isinstance(v, tuple) else v for v in d["kv"]]
+            first_child.append((*key_values, d["_nid"], attr, len(pending)))
             for i, v in enumerate(doms[attr]):
                 step = f"/{attr}={'NULL' if v is None else v}"
                 pending.append(
@@ -319,6 +338,20 @@ def fit(
                     }
                 )
         n_level_nodes = len(pending)
+        if routed is not None or n_splits > MAX_ROUTING_SPLITS:
+            # Too many splits for one expression: move the level's rows to
+            # their children by a join on the node number. The children of a
+            # split are numbered consecutively in domain order, so a child's
+            # number is its first sibling's plus the row's declared position.
+            step_schema = ", ".join([f"`{k}` {key_types[k]}" for k in ikeys] + ["_nid int", "_split string", "_first long"])
+            step_df = spark.createDataFrame(first_child, step_schema)
+            used_df = spark.createDataFrame(
+                [(i, node["used"]) for i, node in enumerate(pending)], "_nid int, _used array<string>"
+            )
+            child = F.col("_first") + _ordinal_of(F.col("_split"), features, ordcol) - 1
+            moved = join_on(frontier.drop("_used"), step_df, [*ikeys, "_nid"]).withColumn("_nid", child.cast("int"))
+            moved = moved.where(F.col("_nid").isNotNull()).drop("_split", "_first").join(used_df, "_nid")
+            routed = materialize(moved.select(*ikeys, "_used0", "_thr", "_nid", *ordcol.values(), "_y", "_w", "_used"))
 
     return _node_table(spark, levels, keys, ikeys, key_types, doms, label_texts, label_type)
 
