@@ -442,6 +442,20 @@ SELECT s.side, CAST(coalesce(sum(p.n), 0) AS BIGINT) AS n_records, CAST(count(p.
 FROM sides s LEFT JOIN per_id p ON p.side = s.side GROUP BY s.side"""
 )
 
+REVIEWER_SKEW_PROFILE_SQL = _with(
+    """, per_customer AS (
+  SELECT recs_c.customer_id, count(*) AS n_records, count(*) FILTER (WHERE f.helpful) AS n_helpful
+  FROM feats f JOIN (SELECT file_name, line_no, f[2] AS customer_id FROM recs) recs_c USING (file_name, line_no)
+  GROUP BY recs_c.customer_id
+), top AS (
+  SELECT * FROM per_customer ORDER BY n_records DESC, customer_id LIMIT 20
+)
+SELECT CAST(row_number() OVER (ORDER BY n_records DESC, customer_id) AS INTEGER) AS rank, customer_id,
+       CAST(n_records AS BIGINT) AS n_records, CAST(n_helpful AS BIGINT) AS n_helpful,
+       n_helpful / n_records AS helpful_share, n_records / (SELECT count(*) FROM feats) AS record_share
+FROM top"""
+)
+
 ORACLES: dict[str, str] = {
     "review_features": REVIEW_FEATURES_SQL,
     "int_or_default": INT_OR_DEFAULT_SQL,
@@ -483,4 +497,5 @@ ORACLES: dict[str, str] = {
     "saved_tree_rule_coverage": SAVED_TREE_RULE_COVERAGE_SQL,
     "document_quality_gains": DOCUMENT_QUALITY_GAINS_SQL,
     "duplicate_review_profile": DUPLICATE_REVIEW_PROFILE_SQL,
+    "reviewer_skew_profile": REVIEWER_SKEW_PROFILE_SQL,
 }

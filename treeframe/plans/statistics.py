@@ -9,7 +9,7 @@ cost one pass.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from treeframe.functions import parsing as P
@@ -194,3 +194,39 @@ def document_quality_gains(spark: SparkSession, tables_dir: str) -> DataFrame:
     counts = stats.compress(rows, [*DOCUMENT_FEATURES, DOCUMENT_LABEL])
     g = stats.information_gain(counts, DOCUMENT_FEATURES, DOCUMENT_LABEL, None, weight="n")
     return g.select("attribute", "n_rows", "gain", "rank")
+
+
+# Customers reported by the reviewer skew profile.
+TOP_REVIEWERS = 20
+
+
+def reviewer_skew_profile(spark: SparkSession, tables_dir: str, top: int = TOP_REVIEWERS) -> DataFrame:
+    """The customers who write the most reviews: records, helpful share and their
+    share of all records, to judge how much a few reviewers weigh in training.
+
+    One aggregation by customer (field 1; partial counts per task, so a customer
+    with a large share of all records costs no more than others), then a
+    distributed top-k ordered by records, ties by customer id. Columns: rank,
+    customer_id, n_records, n_helpful, helpful_share, record_share.
+    """
+    recs = L.records(RM.review_lines(spark, tables_dir))
+    raw = recs.select(
+        L.field("customer_id").alias("customer_id"),
+        L.field("helpful_votes").alias("helpful_votes"),
+        L.field("total_votes").alias("total_votes"),
+    )
+    labelled = raw.select("customer_id", P.helpful_label("helpful_votes", "total_votes").alias("helpful"))
+    per_customer = labelled.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("n_records"), F.count_if("helpful").alias("n_helpful")
+    )
+    total = labelled.agg(F.count(F.lit(1)).alias("_all"))
+    ranked = per_customer.orderBy(F.col("n_records").desc(), F.col("customer_id").asc()).limit(top)
+    ranked = ranked.withColumn("_one", F.lit(0)).join(total.withColumn("_one", F.lit(0)), "_one")
+    return ranked.select(
+        F.row_number().over(Window.orderBy(F.col("n_records").desc(), F.col("customer_id").asc())).cast("int").alias("rank"),
+        "customer_id",
+        "n_records",
+        "n_helpful",
+        (F.col("n_helpful") / F.col("n_records")).alias("helpful_share"),
+        (F.col("n_records") / F.col("_all")).alias("record_share"),
+    )
