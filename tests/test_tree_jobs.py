@@ -93,3 +93,22 @@ def test_depth_profile_accounts_for_the_tree(spark, data_root):
     assert sum(r["n_test"] for r in rows) == acc["n_test"]
     assert sum(r["n_correct"] for r in rows) == acc["n_correct"]
     assert sum(r["n_train"] for r in rows) == [n for n in nodes if n["depth"] == 0][0]["n_rows"]
+
+
+def test_body_length_quantiles_within_rank_error(spark, data_root):
+    import math
+
+    from treeframe.plans import parsing
+
+    tables = os.path.join(data_root, "sf0.01")
+    lengths = sorted(r[0] for r in parsing.length_bucket(spark, tables).select("body_length").collect())
+    n = len(lengths)
+    got = parsing.approx_body_length_quantiles(spark, tables).orderBy("q").collect()
+    assert [r["q"] for r in got] == [0.1, 0.25, 0.5, 0.75, 0.9, 0.99]
+    values = [r["body_length"] for r in got]
+    assert values == sorted(values)
+    for r in got:
+        target = math.ceil(r["q"] * n)
+        first = lengths.index(r["body_length"]) + 1
+        last = n - lengths[::-1].index(r["body_length"])
+        assert first - 0.01 * n <= target <= last + 0.01 * n
