@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from treeframe.llm import simhash
+from treeframe.llm import byte_bpe, simhash
 from treeframe.session import read_table
 
 
@@ -17,3 +17,16 @@ def simhash_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of near-duplicate documents: doc_id, fingerprint (hex), component_id."""
     found = simhash.near_duplicates(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
     return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def bpe_round_trip(spark: SparkSession, tables_dir: str, ranks_path: str | None = None) -> DataFrame:
+    """Each document's token ids and decoded bytes as digests: doc_id, n_tokens, ids_sha256, decoded_sha256."""
+    ranks = byte_bpe.read_ranks(ranks_path)
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", byte_bpe.encode("text", ranks).alias("ids"))
+    docs = docs.withColumn("decoded", byte_bpe.decode("ids", ranks))
+    return docs.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
