@@ -1,7 +1,7 @@
 """The operators applied to whole ``documents`` and ``pages`` tables.
 
 Each job is a function of (spark, tables_dir) that returns one row per document
-or page with the columns its docstring names.
+or page, with the columns that its docstring names.
 """
 
 from __future__ import annotations
@@ -9,13 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from treeframe.llm import byte_bpe, simhash
+from treeframe.llm import byte_bpe, decontaminate, quality_rules, simhash
 from treeframe.session import read_table
 
 
 def simhash_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of near-duplicate documents: doc_id, fingerprint (hex), component_id."""
-    found = simhash.near_duplicates(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    found = simhash.near_duplicates(read_table(spark, tables_dir, "documents"))
     return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
@@ -30,3 +30,26 @@ def bpe_round_trip(spark: SparkSession, tables_dir: str, ranks_path: str | None
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's counts and verdict: doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed, kept."""
+    found = quality_rules.quality(read_table(spark, tables_dir, "documents"))
+    base_failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return found.select("doc_id", *counts, base_failed.alias("base_failed"), (~base_failed & F.col("passed")).alias("kept"))
+
+
+def benchmark_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Benchmark passages in documents: doc_id, n_words, n_hit, n_items, items_sha256, contaminated."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    found = decontaminate.find_benchmark(docs, read_table(spark, tables_dir, "benchmark"))
+    n_hit = F.aggregate("hits.spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return found.select(
+        "doc_id",
+        "hits.n_words",
+        n_hit.alias("n_hit"),
+        F.size("hits.items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("hits.items", ","), 256).alias("items_sha256"),
+        (n_hit > 0).alias("contaminated"),
+    )
