@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from treeframe.llm import byte_bpe, decontaminate, quality_rules, simhash
+from treeframe.llm import byte_bpe, decontaminate, line_spread, quality_rules, secret_scan, simhash
 from treeframe.session import read_table
 
 
@@ -53,3 +53,24 @@ def benchmark_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(F.array_join("hits.items", ","), 256).alias("items_sha256"),
         (n_hit > 0).alias("contaminated"),
     )
+
+
+def secret_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Secrets in documents: doc_id, n_assign, n_access, n_hex, base_sha256, spans (kind:start:end, comma-joined)."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    found = secret_scan.by_path(docs, secret_scan.scan(docs))
+    written = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    of = lambda *kinds: F.filter("secrets", lambda s: s["kind"].isin(*kinds))
+    base = ["assign", "access", "hex"]
+    return found.select(
+        "doc_id",
+        *(F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in base),
+        F.sha2(written(of(*base)), 256).alias("base_sha256"),
+        written(F.col("secrets")).alias("spans"),
+    )
+
+
+def documents_without_boilerplate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents without lines that ten or more sources share: doc_id, text, n_cut_lines."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", "source")
+    return line_spread.cut_spread_lines(docs, out="n_cut_lines").select("doc_id", "text", "n_cut_lines")
