@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from treeframe.llm import byte_bpe, decontaminate, line_spread, quality_rules, secret_scan, simhash
+from treeframe.llm import byte_bpe, decontaminate, language_id, line_spread, main_text, quality_rules, secret_scan, simhash
 from treeframe.session import read_table
 
 
@@ -74,3 +74,17 @@ def documents_without_boilerplate(spark: SparkSession, tables_dir: str) -> DataF
     """Documents without lines that ten or more sources share: doc_id, text, n_cut_lines."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", "source")
     return line_spread.cut_spread_lines(docs, out="n_cut_lines").select("doc_id", "text", "n_cut_lines")
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted languages: doc_id, held_out (not learned from), lang_pred, score."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    found = docs.withColumn("found", language_id.identify("text", language_id.fit(docs.where(~held_out))))
+    return found.select("doc_id", held_out.alias("held_out"), F.col("found.lang").alias("lang_pred"), "found.score")
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of each page: page_id, url, text, n_chars."""
+    pages = read_table(spark, tables_dir, "pages").select("page_id", "url", main_text.extract("html").alias("text"))
+    return pages.withColumn("n_chars", F.length("text").cast("long"))
