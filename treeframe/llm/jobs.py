@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from treeframe.llm import byte_bpe, decontaminate, language_id, line_spread, main_text, quality_rules, secret_scan, simhash
+from treeframe.llm import byte_bpe, decontaminate, language_id, line_spread, main_text, passage_dedup, quality_rules, secret_scan, simhash
 from treeframe.session import read_table
 
 
@@ -88,3 +88,8 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of each page: page_id, url, text, n_chars."""
     pages = read_table(spark, tables_dir, "pages").select("page_id", "url", main_text.extract("html").alias("text"))
     return pages.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents without passages that others have: doc_id, text, n_shared_bytes, n_cut_bytes."""
+    return passage_dedup.cut_repeated_passages(read_table(spark, tables_dir, "documents"))
