@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from treeframe.llm import byte_bpe, decontaminate, language_id, line_spread, main_text, passage_dedup, quality_rules, secret_scan, simhash
+from treeframe.llm import byte_bpe, decontaminate, language_id, line_spread, main_text, ngram_lm, passage_dedup, quality_rules, secret_scan, simhash
 from treeframe.session import read_table
 
 
@@ -93,3 +93,10 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents without passages that others have: doc_id, text, n_shared_bytes, n_cut_bytes."""
     return passage_dedup.cut_repeated_passages(read_table(spark, tables_dir, "documents"))
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language-model scores: doc_id, held_out (not learned from), n_tokens, n_known, train_tokens, base_score, score."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
+    found = ngram_lm.score(read_table(spark, tables_dir, "documents"), ~held_out)
+    return found.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
