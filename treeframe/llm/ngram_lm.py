@@ -6,8 +6,9 @@ word pairs, adds up the counts of all blocks, and answers each block's list.
 A pair shard keeps its part of the model as a compact trie. So the model is as
 large as the corpus makes it, and no task, nor the driver, holds all of it.
 
-The model gives word w after v the chance (c(vw) + MASS * P(w)) / (c(v) + MASS),
-where P(w) = (c(w) + 0.5) / (N + 0.5 * (V + 1)) is the chance of w alone.
+The model gives word w after v the chance S * c(vw) / c(v) + (1 - S) * P(w), with
+S = PAIR_SHARE, or P(w) if v is unknown. P(w) = (c(w) + 0.5) / (N + 0.5 * (V + 1))
+is the chance of w alone.
 """
 
 from __future__ import annotations
@@ -30,8 +31,8 @@ from treeframe.session import write_table
 BLOCK_TOKENS = 4_000_000
 #: Questions that a shard gets, about. A context more frequent than this is spread over several shards.
 SHARD_KEYS = 1_000_000
-#: Weight of the word's own chance against the counts of pairs.
-MASS = 50.0
+#: Weight of what followed the word before, against the word's own chance.
+PAIR_SHARE = 0.2
 #: Bytes of a text that are cut into words at once.
 _PART = 4_000_000
 
@@ -228,7 +229,7 @@ def _answer_pairs(frequent: np.ndarray):
             known = frequent[:, 0] >> np.uint64(2)
             at = np.minimum(np.searchsorted(known, context[starts]), len(known) - 1)
             totals = np.where(known[at] == context[starts], frequent[at, 1].astype(np.int64), totals)
-        trie = PairTrie(context, word, n / (np.repeat(totals, sizes) + MASS))
+        trie = PairTrie(context, word, PAIR_SHARE * n / np.repeat(totals, sizes))
         out = [
             (block, int(asked["shard"].iloc[0]), trie.find(np.frombuffer(c, np.uint64) >> np.uint64(2), np.frombuffer(r, np.uint32), np.frombuffer(w, np.uint32)).tobytes())
             for block, c, r, w in zip(asked["block"], asked["contexts"], asked["runs"], asked["words"])
@@ -251,7 +252,7 @@ def _scores(word_shards: int, pair_shards: int, frequent: np.ndarray, train_toke
             codes[at] = np.frombuffer(answer["pairs", s], np.uint8)
         n = counts.astype(np.float64)
         alone = (n + 0.5) / (train_tokens + 0.5 * (vocabulary + 1))
-        paired = np.log10(chance(codes) + MASS / (n[context] + MASS) * alone[word])
+        paired = np.log10(chance(codes) + np.where(n[context] > 0, 1 - PAIR_SHARE, 1) * alone[word])
         ends = np.cumsum(b.sizes)
         total = lambda values: np.diff(np.concatenate([[0], np.cumsum(values)])[ends], prepend=0)
         exact = np.array([x.sum() for x in np.split(np.log10(alone)[b.token], ends[:-1])])
