@@ -18,6 +18,7 @@ from collections.abc import Iterator
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -26,9 +27,9 @@ from pyspark.sql import functions as F
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Characters, or tokens, that are handled at once.
-BLOCK = 2_000_000
+BLOCK = 1_000_000
 #: Different stretches of text that a task remembers before it starts afresh.
-REMEMBERED = 1_500_000
+REMEMBERED = 600_000
 #: Bytes from which a word's equal pairs are contracted together.
 LONG_WORD = 200
 
@@ -103,6 +104,7 @@ ORDER BY text_no
 
 # White space as the split pattern's \s has it, which leaves out four control characters.
 _SPACE, _OTHER = r"[^\S\x1c-\x1f]", r"[\S\x1c-\x1f]"
+_SPACES = [chr(c) for c in range(0x3001) if re.match(_SPACE, chr(c))]
 #: Words never go on over white space that follows other characters, so these stretches can be cut on their own.
 _STRETCHES = re.compile(f"{_SPACE}*{_OTHER}+|{_SPACE}+")
 _CUT = re.compile(f"(?<={_OTHER}){_SPACE}")
@@ -123,12 +125,15 @@ def encode(text: str | Column, ranks: bytes) -> Column:
     ``ranks`` is the content of a rank file, a few megabytes at most. It must
     hold all single bytes. Special tokens are not known: their strings are text.
     """
+    vocabulary = _vocabulary(ranks)
+    byte_tokens, merges = np.array([vocabulary[bytes([b])] for b in range(256)], np.int32), _merges(vocabulary)
 
     @F.arrow_udf("array<int>")
     def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = _Encoder(_vocabulary(ranks))
+        encoder = _Encoder(byte_tokens, merges)
         for texts in batches:
-            yield encoder.encode(texts)
+            for part in _slices(texts, pc.binary_length(texts)):
+                yield encoder.encode(part)
 
     return ids(text)
 
@@ -145,7 +150,8 @@ def decode(ids: str | Column, ranks: bytes) -> Column:
             vocabulary = _vocabulary(ranks)
             _table(db, "vocabulary", token=list(vocabulary.values()), bytes=[b.decode("latin-1") for b in vocabulary])
             for batch in batches:
-                yield _decode(db, batch)
+                for part in _slices(batch, pc.list_value_length(batch)):
+                    yield _decode(db, part)
 
     return decoded(ids)
 
@@ -154,6 +160,26 @@ def _vocabulary(ranks: bytes) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines()) if token}
 
 
+def _slices(rows: pa.Array, sizes: pa.Array) -> Iterator[pa.Array]:
+    """The rows in parts of about ``BLOCK`` in size, so that what is made of a part stays small."""
+    part = np.cumsum(sizes.fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64) // BLOCK
+    edges = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(rows)]
+    return (rows.slice(a, b - a) for a, b in zip(edges, edges[1:]))
+
+
+def _merges(vocabulary: dict[bytes, int]) -> dict[str, np.ndarray]:
+    """Columns of the merge table: all pairs of tokens that make another token."""
+    merges = [
+        (vocabulary[token[:k]], vocabulary[token[k:]], merged)
+        for token, merged in vocabulary.items()
+        for k in range(1, len(token))
+        if token[:k] in vocabulary and token[k:] in vocabulary
+    ]
+    left, right, merged = np.array(merges or [(-1, -1, -1)], np.int64).T
+    alone = np.union1d(left[merged < left], right[merged < right])
+    return {"pair": left << 32 | right, "merged": merged.astype(np.int32), "alone": np.isin(merged, alone)}
+
+
 def _table(db: duckdb.DuckDBPyConnection, name: str, **columns) -> None:
     db.register("given", pa.table(columns))
     db.execute(f"CREATE OR REPLACE TABLE {name} AS FROM given")
@@ -187,19 +213,11 @@ class _Encodings:
 
 
 class _Encoder:
-    def __init__(self, vocabulary: dict[bytes, int]) -> None:
+    def __init__(self, byte_tokens: np.ndarray, merges: dict[str, np.ndarray]) -> None:
         self.split = regex.compile(SPLIT_PATTERN)
         self.db = duckdb.connect(config={"threads": 1})
-        self.byte_tokens = np.array([vocabulary[bytes([b])] for b in range(256)], np.int32)
-        merges = [
-            (vocabulary[token[:k]], vocabulary[token[k:]], merged)
-            for token, merged in vocabulary.items()
-            for k in range(1, len(token))
-            if token[:k] in vocabulary and token[k:] in vocabulary
-        ]
-        left, right, merged = np.array(merges or [(-1, -1, -1)], np.int64).T
-        alone = np.union1d(left[merged < left], right[merged < right])
-        _table(self.db, "merges", pair=left << 32 | right, merged=merged.astype(np.int32), alone=np.isin(merged, alone))
+        self.byte_tokens = byte_tokens
+        _table(self.db, "merges", **merges)
         self.forget()
 
     def forget(self) -> None:
@@ -222,7 +240,7 @@ class _Encoder:
         new = list(set(stretches) - self.stretches.number.keys())
         if not new:
             return
-        cut = [self.split.findall(s) for s in new]
+        cut = [self.split.findall(s[1:] if s[0] == " " else " " + s) for s in new]
         words = [w for ws in cut for w in ws]
         new_words = list(set(words) - self.words.number.keys())
         coded = [w.encode() for w in new_words]
@@ -245,14 +263,17 @@ class _Encoder:
 
 
 def _blocks(texts: pa.Array) -> Iterator[tuple[list[int], list[int], list[str]]]:
-    """Stretches of about ``BLOCK`` characters in all, with the number of their text and how many it has there."""
+    """Stretches of about ``BLOCK`` characters in all, with the number of their text and how many it has there.
+
+    Most begin with a space, so that one is left out; the others get one before them instead.
+    """
     owners, sizes, stretches, length = [], [], [], 0
     for number, text in enumerate(texts):
         text, start = text.as_py() or "", 0
         while start < len(text):
             cut = _CUT.search(text, start + BLOCK) if len(text) - start > BLOCK else None
             end = cut.start() if cut else len(text)
-            found = _STRETCHES.findall(text, start, end)
+            found = _stretches(text[start:end])
             owners.append(number)
             sizes.append(len(found))
             stretches += found
@@ -264,6 +285,15 @@ def _blocks(texts: pa.Array) -> Iterator[tuple[list[int], list[int], list[str]]]
         yield owners, sizes, stretches
 
 
+def _stretches(text: str) -> list[str]:
+    if any(space + " " in text for space in _SPACES) or text[0] == " " or text[-1] == " ":
+        found = _STRETCHES.findall(text)
+        return [s[1:] if len(s) > 1 and s[0] == " " and s[1] != " " else " " + s for s in found]
+    found = text.split(" ")
+    found[0] = " " + found[0]
+    return found
+
+
 def _decode(db: duckdb.DuckDBPyConnection, batch: pa.Array) -> pa.Array:
     sizes = np.diff(batch.offsets.to_numpy()) if len(batch) else np.zeros(0, np.int64)
     sizes = np.where(batch.is_valid().to_numpy(zero_copy_only=False), sizes, 0)
