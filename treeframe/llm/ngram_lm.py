@@ -19,6 +19,7 @@ from itertools import count
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
@@ -28,7 +29,7 @@ from treeframe.llm.ngram_trie import PairTrie, chance
 from treeframe.session import write_table
 
 #: Tokens in a block (a text is cut where a block is full).
-BLOCK_TOKENS = 4_000_000
+BLOCK_TOKENS = 1_500_000
 #: Questions that a shard gets, about. A context more frequent than this is spread over several shards.
 SHARD_KEYS = 1_000_000
 #: Weight of what followed the word before, against the word's own chance.
@@ -52,7 +53,7 @@ def score(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col: str
     kind = docs.schema[id_col].dataType.simpleString()
     rows = docs.select(F.col(f"`{id_col}`").alias("id"), F.coalesce(learn, F.lit(False)).alias("learn"), F.col(f"`{text_col}`").alias("text"))
     schema = f"block long, ids array<{kind}>, numbers array<long>, sizes array<int>, learns array<boolean>, tokens binary, words binary"
-    blocks = write_table(rows.mapInPandas(_blocks, schema), "token-blocks")
+    blocks = write_table(rows.mapInArrow(_blocks, schema), "token-blocks")
     n_words, n_tokens = blocks.agg(F.sum(F.octet_length("words") / 8), F.sum(F.octet_length("tokens") / 4)).first()
 
     word_shards = int((n_words or 0) // SHARD_KEYS) + 1
@@ -92,36 +93,42 @@ def _parts(text: str | None) -> Iterator[list[bytes]]:
     yield [*raw[start:].split(), b""]
 
 
-def _blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each piece of a text is its tokens after one more, the token that they follow."""
-    first, number, block = TaskContext.get().partitionId() << 40, 0, 0
-    new = lambda: (defaultdict(count().__next__), [], [], [], [], [])
-    index, ids, numbers, sizes, learns, tokens = new()
-
-    def row() -> pd.DataFrame:
-        hashes = np.fromiter((xxhash.xxh64_intdigest(w) for w in index), np.uint64, len(index))
-        stream = np.concatenate(tokens)
-        return pd.DataFrame([(first + block, ids, numbers, sizes, learns, stream.tobytes(), hashes.tobytes())],
-                            columns=["block", "ids", "numbers", "sizes", "learns", "tokens", "words"])
-
-    held = 0
+    first, number, block, held, b = TaskContext.get().partitionId() << 40, 0, 0, 0, _Open()
     for batch in batches:
-        for key, learn, text in zip(batch["id"], batch["learn"], batch["text"]):
+        kind = batch.schema.field("id").type
+        for key, learn, text in zip(*(batch.column(c) for c in ("id", "learn", "text"))):
             before = b""
-            for words in _parts(text):
-                ids.append(None if pd.isna(key) else key)
-                numbers.append(first + number)
-                sizes.append(len(words) + 1)
-                learns.append(bool(learn))
-                tokens.append(np.fromiter(map(index.__getitem__, [before, *words]), np.uint32, len(words) + 1))
+            for words in _parts(text.as_py()):
+                b.add(key.as_py(), first + number, learn.as_py(), [before, *words])
                 held, before = held + len(words), words[-1] if words else before
                 if held >= BLOCK_TOKENS:
-                    yield row()
-                    block, held = block + 1, 0
-                    index, ids, numbers, sizes, learns, tokens = new()
+                    yield b.row(first + block, kind)
+                    block, held, b = block + 1, 0, _Open()
             number += 1
-    if ids:
-        yield row()
+    if held:
+        yield b.row(first + block, kind)
+
+
+class _Open:
+    """A block that is being filled."""
+
+    def __init__(self) -> None:
+        self.index: dict[bytes, int] = defaultdict(count().__next__)
+        self.pieces: list[tuple] = []
+        self.tokens: list[np.ndarray] = []
+
+    def add(self, key, number: int, learn: bool, words: list[bytes]) -> None:
+        self.pieces.append((key, number, len(words), learn))
+        self.tokens.append(np.fromiter(map(self.index.__getitem__, words), np.uint32, len(words)))
+
+    def row(self, block: int, kind: pa.DataType) -> pa.RecordBatch:
+        hashes = np.fromiter(map(xxhash.xxh64_intdigest, self.index), np.uint64, len(self.index))
+        lists = [pa.array([list(x)], pa.list_(k)) for x, k in zip(zip(*self.pieces), (kind, pa.int64(), pa.int32(), pa.bool_()))]
+        binary = [pa.array([x.tobytes()], pa.binary()) for x in (np.concatenate(self.tokens), hashes)]
+        names = ["block", "ids", "numbers", "sizes", "learns", "tokens", "words"]
+        return pa.RecordBatch.from_arrays([pa.array([block], pa.int64()), *lists, *binary], names)
 
 
 class _Block:
