@@ -46,8 +46,8 @@ def drop_header(lines: DataFrame, header: str = REVIEW_HEADER) -> DataFrame:
 
 def first_line_header(lines: DataFrame) -> str | None:
     """The first line of the first file in name order, for files with an unknown header."""
-    row = lines.orderBy("file_name", "line_no").select("line").first()
-    return None if row is None else row[0]
+    first = lines.agg(F.min(F.struct("file_name", "line_no", "line")).alias("first")).first()["first"]
+    return first and first["line"]
 
 
 def split_fields(line: Column | str = "line") -> Column:

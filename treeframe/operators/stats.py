@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from treeframe.operators.domains import as_text, text_of
 from treeframe.operators.joins import join_on
+from treeframe.session import materialize
 
 GAIN_DECIMALS = 12
 
@@ -152,7 +153,8 @@ def information_gain(
     """
     by = list(by)
     features = list(features)
-    counts = compress(df.where(F.col(label).isNotNull()), by + features + [label], weight)
+    # Several steps below use the counts; computed once, they cost one read of the records.
+    counts = materialize(compress(df.where(F.col(label).isNotNull()), by + features + [label], weight))
     node = label_entropy(counts, label, by, weight="n")
     # Without groups, one constant group key keeps every step a keyed join.
     keys = by or ["_g"]

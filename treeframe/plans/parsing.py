@@ -17,7 +17,7 @@ from treeframe.operators import subsets
 from treeframe.operators.domains import declared_domains
 from treeframe.operators.stats import compress
 from treeframe.plans.review_model import FEATURES, LABEL, review_lines
-from treeframe.session import read_table, scratch_path
+from treeframe.session import read_table, scratch_path, write_table
 
 
 def review_features(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -73,6 +73,23 @@ def drop_header(spark: SparkSession, tables_dir: str) -> DataFrame:
     return L.drop_header(review_lines(spark, tables_dir)).select(*L.LINE_KEY, "line")
 
 
+def drop_detected_header(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every line except exact copies of the first line of the first file, taken as the header."""
+    lines = review_lines(spark, tables_dir)
+    header = L.first_line_header(lines)
+    kept = lines if header is None else L.drop_header(lines, header)
+    return kept.select(*L.LINE_KEY, "line")
+
+
+def random_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each record with ``is_train``, drawn at random with a chance of 0.7.
+
+    The draws are written down, so the result is the same however often it is read.
+    """
+    records = L.records(review_lines(spark, tables_dir)).select(*L.LINE_KEY)
+    return write_table(records.withColumn("is_train", F.rand() < subsets.DEFAULT_TRAIN_WEIGHT), "random-split")
+
+
 def tsv_project(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The six raw classifier fields of every record."""
     return L.tsv_project(review_lines(spark, tables_dir))

@@ -17,7 +17,7 @@ from treeframe.operators import features as FT
 from treeframe.operators import lines as L
 from treeframe.operators import stats
 from treeframe.plans import review_model as RM
-from treeframe.session import read_table
+from treeframe.session import materialize, read_table
 
 LABELS = RM.REVIEW_LABEL_TEXTS
 
@@ -219,14 +219,14 @@ def reviewer_skew_profile(spark: SparkSession, tables_dir: str, top: int = TOP_R
     per_customer = labelled.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("n_records"), F.count_if("helpful").alias("n_helpful")
     )
-    total = labelled.agg(F.count(F.lit(1)).alias("_all"))
+    per_customer = materialize(per_customer)
+    total = per_customer.agg(F.sum("n_records")).first()[0]
     ranked = per_customer.orderBy(F.col("n_records").desc(), F.col("customer_id").asc()).limit(top)
-    ranked = ranked.withColumn("_one", F.lit(0)).join(total.withColumn("_one", F.lit(0)), "_one")
     return ranked.select(
         F.row_number().over(Window.orderBy(F.col("n_records").desc(), F.col("customer_id").asc())).cast("int").alias("rank"),
         "customer_id",
         "n_records",
         "n_helpful",
         (F.col("n_helpful") / F.col("n_records")).alias("helpful_share"),
-        (F.col("n_records") / F.col("_all")).alias("record_share"),
+        (F.col("n_records") / F.lit(total)).alias("record_share"),
     )

@@ -180,14 +180,20 @@ def threshold_sweep(spark: SparkSession, tables_dir: str, thresholds=SWEEP_THRES
     scored = RM.score_counts(test, nodes, tree_keys=("leaf_threshold",))
     acc = RM.accuracy_of(scored, by=("leaf_threshold",))
     kinds = RM.node_kind_counts(nodes, by=("leaf_threshold",))
-    return kinds.join(acc, "leaf_threshold", "left").select(
-        "leaf_threshold", "n_splits", "n_leaves", "n_empty",
-        F.coalesce("n_test", F.lit(0)).cast("long").alias("n_test"),
-        F.coalesce("n_correct", F.lit(0)).cast("long").alias("n_correct"),
-        "accuracy_pct",
+    return _every_variant(kinds.join(acc, "leaf_threshold", "left"), "leaf_threshold", "long", list(thresholds), m.test).select(
+        "leaf_threshold", "n_splits", "n_leaves", "n_empty", "n_test", "n_correct", "accuracy_pct"
     )
 
 
+def _every_variant(found: DataFrame, key: str, kind: str, variants: list, test: DataFrame) -> DataFrame:
+    """A row per variant. Without training rows a tree is one empty node, which is right about no test row."""
+    n_test = test.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    rows = found.sparkSession.createDataFrame([(v,) for v in variants], f"{key} {kind}").join(found, key, "left")
+    empty = {"n_splits": 0, "n_leaves": 0, "n_empty": 1, "n_nodes": 1, "n_test": n_test, "n_correct": 0}
+    rows = rows.withColumns({c: F.coalesce(c, F.lit(v)).cast("long") for c, v in empty.items() if c in found.columns})
+    return rows.withColumn("accuracy_pct", F.try_divide(100.0 * F.col("n_correct").cast("double"), F.col("n_test").cast("double")))
+
+
 N_FOLDS = 5
 
 
@@ -235,11 +241,9 @@ def feature_ablation(spark: SparkSession, tables_dir: str) -> DataFrame:
     scored = RM.score_counts(test, nodes, tree_keys=("dropped_feature",))
     acc = RM.accuracy_of(scored, by=("dropped_feature",))
     size = nodes.groupBy("dropped_feature").agg(F.count(F.lit(1)).alias("n_nodes"))
-    return size.join(acc, "dropped_feature", "left").select(
-        "dropped_feature", "n_nodes",
-        F.coalesce("n_test", F.lit(0)).cast("long").alias("n_test"),
-        F.coalesce("n_correct", F.lit(0)).cast("long").alias("n_correct"),
-        "accuracy_pct",
+    found = size.join(acc, "dropped_feature", "left")
+    return _every_variant(found, "dropped_feature", "string", [name for name, _ in variants], m.test).select(
+        "dropped_feature", "n_nodes", "n_test", "n_correct", "accuracy_pct"
     )
 
 
@@ -279,9 +283,13 @@ def document_quality_tree(spark: SparkSession, tables_dir: str, leaf_threshold:
     return nodes.drop("label_counts")
 
 
-def review_job(lines: DataFrame, model_path: str | None = None, leaf_threshold: int = THRESHOLD) -> DataFrame:
+def review_job(
+    lines: DataFrame, model_path: str | None = None, leaf_threshold: int = THRESHOLD, header: str | None = L.REVIEW_HEADER
+) -> DataFrame:
     """The whole review job on a table of lines (file_name, line_no, line).
 
+    With ``header=None`` the first line of the first file is taken as the header.
+
     One aggregation classifies and counts every line (header, malformed,
     training or test record, by features and label); the tree is fitted from
     the training counts, optionally saved, and scored on the test counts.
@@ -289,7 +297,7 @@ def review_job(lines: DataFrame, model_path: str | None = None, leaf_threshold:
     accuracy_pct, n_splits, n_leaves, n_empty.
     """
     spark = lines.sparkSession
-    cl = L.classify_lines(lines)
+    cl = L.classify_lines(lines, header if header is not None else L.first_line_header(lines) or "")
     raw = cl.select(
         "line_kind",
         L.field("review_id").alias("review_id"),
