@@ -29,7 +29,7 @@ from treeframe.llm.ngram_trie import PairTrie, chance
 from treeframe.session import write_table
 
 #: Tokens in a block (a text is cut where a block is full).
-BLOCK_TOKENS = 1_500_000
+BLOCK_TOKENS = 1_000_000
 #: Questions that a shard gets, about. A context more frequent than this is spread over several shards.
 SHARD_KEYS = 1_000_000
 #: Weight of what followed the word before, against the word's own chance.
@@ -111,6 +111,15 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield b.row(first + block, kind)
 
 
+def _packed(numbers: np.ndarray) -> bytes:
+    """32-bit numbers as all their first bytes, then all their second ones and so on, which compresses better."""
+    return numbers.view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _unpacked(raw: bytes) -> np.ndarray:
+    return np.frombuffer(raw, np.uint8).reshape(4, -1).T.copy().view(np.uint32).ravel()
+
+
 class _Open:
     """A block that is being filled."""
 
@@ -126,7 +135,7 @@ class _Open:
     def row(self, block: int, kind: pa.DataType) -> pa.RecordBatch:
         hashes = np.fromiter(map(xxhash.xxh64_intdigest, self.index), np.uint64, len(self.index))
         lists = [pa.array([list(x)], pa.list_(k)) for x, k in zip(zip(*self.pieces), (kind, pa.int64(), pa.int32(), pa.bool_()))]
-        binary = [pa.array([x.tobytes()], pa.binary()) for x in (np.concatenate(self.tokens), hashes)]
+        binary = [pa.array([x], pa.binary()) for x in (_packed(np.concatenate(self.tokens)), hashes.tobytes())]
         names = ["block", "ids", "numbers", "sizes", "learns", "tokens", "words"]
         return pa.RecordBatch.from_arrays([pa.array([block], pa.int64()), *lists, *binary], names)
 
@@ -136,7 +145,7 @@ class _Block:
 
     def __init__(self, row) -> None:
         self.words = np.frombuffer(row.words, np.uint64)
-        tokens, sizes = np.frombuffer(row.tokens, np.uint32), np.asarray(row.sizes, np.int64)
+        tokens, sizes = _unpacked(row.tokens), np.asarray(row.sizes, np.int64)
         scored = np.ones(len(tokens), bool)
         scored[np.cumsum(sizes) - sizes] = False
         at = np.flatnonzero(scored)
