@@ -8,9 +8,13 @@ the driver (to build expressions) its size is checked first.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from treeframe.session import materialize
+
 # Largest domain table that is ever brought to the driver.
 MAX_DOMAIN_ROWS = 100_000
 
@@ -51,10 +55,23 @@ def infer_domains(df: DataFrame, attributes) -> DataFrame:
         return F.struct(F.lit(a).alias("attribute"), as_text(F.col(a)).alias("value"), num.alias("_num"))
 
     long = df.select(F.inline(F.array(*[entry(a) for a in attributes]))).distinct()
-    w = Window.partitionBy("attribute").orderBy(
-        F.col("value").isNull().desc(), F.col("_num").asc(), F.col("value").asc()
-    )
-    return long.withColumn("ordinal", F.row_number().over(w).cast("int")).drop("_num")
+    return with_ordinals(long, [F.col("value").isNull().desc(), F.col("_num").asc(), F.col("value").asc()]).drop("_num")
+
+
+def with_ordinals(values: DataFrame, order: Sequence[Column]) -> DataFrame:
+    """Adds ``ordinal``, the 1-based place of each row among those of its ``attribute``.
+
+    Rows are dealt to partitions by range and written down, so no task ranks all
+    values of an attribute: a row's place is its place in its own partition plus
+    the rows that the attribute has in earlier ones.
+    """
+    dealt = materialize(values.repartitionByRange(F.col("attribute"), *order).withColumn("_part", F.spark_partition_id()))
+    sizes = dealt.groupBy("attribute", "_part").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("attribute").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    before = sizes.select("attribute", "_part", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    place = F.row_number().over(Window.partitionBy("attribute", "_part").orderBy(*order))
+    placed = dealt.withColumn("_place", place).join(before, ["attribute", "_part"])
+    return placed.withColumn("ordinal", (F.col("_place") + F.col("_before")).cast("int")).drop("_part", "_place", "_before")
 
 
 def _is_numeric(df: DataFrame, attribute: str) -> bool:

@@ -533,6 +533,8 @@ def route_by_joins(rows: DataFrame, nodes: DataFrame, features: Sequence[str], k
         e = edges.select(*[F.col(k).alias(f"_ek_{k}") for k in keys], "parent_id", "branch_value", "_child")
         econd = [cur[k].eqNullSafe(e[f"_ek_{k}"]) for k in keys]
         econd += [cur["_node"] == e["parent_id"], cur["_value"].eqNullSafe(e["branch_value"]), cur["kind"] == "split"]
+        # Like the expression, stop at a split on an unknown attribute.
+        econd.append(cur["split_attribute"].isin(list(features)))
         cur = cur.join(e, econd, "left").withColumn("_node", F.coalesce(F.col("_child"), F.col("_node")))
         cur = cur.drop(*[f"_ik_{k}" for k in keys], "_inode", "kind", "split_attribute", "_value",
                        *[f"_ek_{k}" for k in keys], "parent_id", "branch_value", "_child")

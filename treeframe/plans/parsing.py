@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from treeframe.operators import features as FT
 from treeframe.operators import lines as L
 from treeframe.operators import subsets
-from treeframe.operators.domains import declared_domains
+from treeframe.operators.domains import declared_domains, with_ordinals
 from treeframe.operators.stats import compress
 from treeframe.plans.review_model import FEATURES, LABEL, review_lines
 from treeframe.session import read_table, scratch_path, write_table
@@ -103,7 +103,7 @@ def malformed_line_quarantine(spark: SparkSession, tables_dir: str, out_path: st
     """
     q = L.quarantine(review_lines(spark, tables_dir))
     out_path = out_path or scratch_path(spark, "quarantine")
-    q.write.mode("overwrite").parquet(out_path)
+    q.write.parquet(out_path)
     return spark.read.parquet(out_path)
 
 
@@ -127,10 +127,7 @@ def domain_inference(spark: SparkSession, tables_dir: str) -> DataFrame:
     counts = _raw_attributes(spark, tables_dir).groupBy("attribute", "value").agg(
         F.count(F.lit(1)).alias("n_rows")
     )
-    order = Window.partitionBy("attribute").orderBy(F.col("value").asc())
-    return counts.select(
-        "attribute", "value", F.row_number().over(order).cast("int").alias("ordinal"), "n_rows"
-    )
+    return with_ordinals(counts, [F.col("value").asc()]).select("attribute", "value", "ordinal", "n_rows")
 
 
 def out_of_domain_values(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -144,22 +141,35 @@ def out_of_domain_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     return counts.join(declared.select("attribute", "value"), ["attribute", "value"], "left_anti")
 
 
-# Quantiles reported for body lengths, and the rank accuracy used.
+# Quantiles reported for body lengths.
 BODY_LENGTH_QUANTILES = (0.1, 0.25, 0.5, 0.75, 0.9, 0.99)
-QUANTILE_ACCURACY = 10_000
 
 
 def approx_body_length_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Body length quantiles within a rank error of 1/10,000 of the records."""
-    lengths = FT.length_fields(review_lines(spark, tables_dir))
-    qs = list(BODY_LENGTH_QUANTILES)
-    est = lengths.agg(
-        F.percentile_approx("body_length", qs, QUANTILE_ACCURACY).alias("_v")
+    """For each quantile q, the least body length that a share q of the records doesn't exceed.
+
+    Records are counted per length, so only the different lengths are ranked
+    and the quantiles are exact. Without records there are no rows.
+    """
+    lengths = FT.length_fields(review_lines(spark, tables_dir)).where(F.col("body_length").isNotNull())
+    counts = lengths.groupBy("body_length").agg(F.count(F.lit(1)).alias("n"))
+    ranked = counts.select(
+        F.col("body_length").cast("long").alias("body_length"),
+        F.sum("n").over(Window.orderBy("body_length")).alias("up_to"),
+        F.sum("n").over(Window.partitionBy()).alias("total"),
     )
-    q_array = F.array(*[F.lit(float(q)) for q in qs])
-    return est.select(F.posexplode("_v").alias("_i", "_len")).select(
-        F.element_at(q_array, F.col("_i") + 1).alias("q"), F.col("_len").cast("long").alias("body_length")
+    found = ranked.agg(
+        F.array(
+            *[
+                F.struct(
+                    F.lit(float(q)).alias("q"),
+                    F.min(F.when(F.col("up_to") >= q * F.col("total"), F.col("body_length"))).alias("body_length"),
+                )
+                for q in BODY_LENGTH_QUANTILES
+            ]
+        ).alias("found")
     )
+    return found.select(F.inline("found")).where(F.col("body_length").isNotNull())
 
 
 def review_features_with_dates(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -115,7 +115,7 @@ def fit_reviews(
 
 def save_model(nodes: DataFrame, path: str) -> DataFrame:
     """Write a node table as a reusable model and return it as read back."""
-    nodes.write.mode("overwrite").parquet(path)
+    nodes.write.parquet(path)
     return nodes.sparkSession.read.parquet(path)
 
 

@@ -18,6 +18,7 @@ from treeframe.operators import domains as D
 from treeframe.operators import features as FT
 from treeframe.operators import lines as L
 from treeframe.operators import stats, subsets, tree
+from treeframe.plans import ingest
 from treeframe.plans import review_model as RM
 from treeframe.plans.statistics import DOCUMENT_FEATURES, DOCUMENT_LABEL, labelled_documents
 from treeframe.session import materialize, scratch_path
@@ -284,11 +285,21 @@ def document_quality_tree(spark: SparkSession, tables_dir: str, leaf_threshold:
 
 
 def review_job(
-    lines: DataFrame, model_path: str | None = None, leaf_threshold: int = THRESHOLD, header: str | None = L.REVIEW_HEADER
+    lines: DataFrame,
+    model_path: str | None = None,
+    leaf_threshold: int = THRESHOLD,
+    header: str | None = L.REVIEW_HEADER,
+    domains: DataFrame | None = None,
+    labels: list | None = None,
+    ingest_dir: str | None = None,
 ) -> DataFrame:
     """The whole review job on a table of lines (file_name, line_no, line).
 
     With ``header=None`` the first line of the first file is taken as the header.
+    ``domains`` and ``labels`` declare the feature values and the label's order;
+    without them the review preset's are used. With ``ingest_dir`` the lines are
+    first written there, records as features and malformed lines with the reason
+    (``ingest.quarantine_table`` reads those), and everything else works on that table.
 
     One aggregation classifies and counts every line (header, malformed,
     training or test record, by features and label); the tree is fitted from
@@ -297,18 +308,16 @@ def review_job(
     accuracy_pct, n_splits, n_leaves, n_empty.
     """
     spark = lines.sparkSession
-    cl = L.classify_lines(lines, header if header is not None else L.first_line_header(lines) or "")
-    raw = cl.select(
-        "line_kind",
-        L.field("review_id").alias("review_id"),
-        *[L.field(f).alias(f) for f in L.CLASSIFIER_FIELDS],
-    )
-    feats = FT.features_from_fields(raw, keep=("line_kind", "review_id"))
+    header = header if header is not None else L.first_line_header(lines) or ""
+    if ingest_dir:
+        feats = ingest.read_ingest(spark, ingest.write_ingest(lines, ingest_dir, header))
+    else:
+        feats = ingest.classified_rows(lines, header)
     feats = feats.withColumn("is_train", F.when(F.col("line_kind") == "record", subsets.is_train("review_id")))
     counts = materialize(stats.compress(feats, ["line_kind", "is_train", *RM.FEATURES, RM.LABEL]))
     recs = counts.where(F.col("line_kind") == "record")
-    domains = RM.preset_domain_table(spark)
-    nodes = RM.fit_reviews(recs.where("is_train"), domains, RM.REVIEW_LABEL_TEXTS, leaf_threshold, weight="n")
+    domains = domains if domains is not None else RM.preset_domain_table(spark)
+    nodes = RM.fit_reviews(recs.where("is_train"), domains, labels or RM.REVIEW_LABEL_TEXTS, leaf_threshold, weight="n")
     if model_path:
         nodes = RM.save_model(nodes, model_path)
     acc = RM.accuracy_of(RM.score_counts(recs.where(~F.col("is_train")), nodes))
