@@ -456,7 +456,24 @@ SELECT CAST(row_number() OVER (ORDER BY n_records DESC, customer_id) AS INTEGER)
 FROM top"""
 )
 
+DELIVERY_AUDIT_SQL = """
+WITH content AS (
+    SELECT file_name, count(*) AS n_lines, CAST(sum(strlen(line) + 1) AS BIGINT) AS n_bytes,
+           md5(string_agg(line_no || ':' || line, chr(10) ORDER BY line_no, line)) AS digest
+    FROM review_lines GROUP BY file_name
+),
+files AS (SELECT f.*, c.n_lines, c.n_bytes, c.digest FROM review_files f LEFT JOIN content c USING (file_name))
+SELECT file_name, coalesce(n_lines, 0) AS n_lines, coalesce(n_bytes, 0) AS n_bytes,
+       coalesce(n_bytes, 0) = size_bytes AS is_complete,
+       CASE WHEN digest IS NOT NULL THEN
+           nullif(first_value(file_name) OVER (PARTITION BY digest ORDER BY modified_at, file_name), file_name)
+       END AS copy_of
+FROM files
+"""
+
+
 ORACLES: dict[str, str] = {
+    "delivery_audit": DELIVERY_AUDIT_SQL,
     "review_features": REVIEW_FEATURES_SQL,
     "int_or_default": INT_OR_DEFAULT_SQL,
     "flag_to_boolean": FLAG_TO_BOOLEAN_SQL,
