@@ -4,8 +4,7 @@ Each stage is a function of (spark, docs, tables_dir) that returns a DataFrame;
 ``run`` writes each result to the shared checkpoint folder and reads it again as
 the next stage's input. All stages but the last return the columns of their
 input. Documents are rows: equal rows stay equal rows until near-duplicate
-removal, and rows with a NULL doc_id are kept there unless a named row of their
-group stays.
+removal, which keeps one row of each group.
 """
 
 from __future__ import annotations
@@ -32,11 +31,17 @@ def without_boilerplate(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of each group of near duplicates, once."""
-    found = simhash.near_duplicates(docs, shingle_words=4, radius=4)
-    kept = found.where(F.col("component_id").eqNullSafe(F.col("doc_id"))).select(F.col("doc_id").alias("kept_id")).distinct()
-    one = docs.dropDuplicates(["doc_id"])
-    return one.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
+    """Keep the document with the smallest doc_id of each group of near duplicates, once.
+
+    A document is told by its doc_id and text, so different texts that share a
+    doc_id, or have none, are different documents. One without a doc_id stays only
+    if its whole group has none.
+    """
+    name = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("content"))
+    named = docs.withColumn("__document", name)
+    found = simhash.near_duplicates(named, id_col="__document", shingle_words=4, radius=4)
+    kept = found.where(F.col("component_id") == F.col("__document")).select("__document").distinct()
+    return named.dropDuplicates(["__document"]).join(kept, "__document", "left_semi").select(docs.columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
