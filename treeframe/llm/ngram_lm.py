@@ -21,6 +21,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -54,7 +55,7 @@ def score(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col: str
     rows = docs.select(F.col(f"`{id_col}`").alias("id"), F.coalesce(learn, F.lit(False)).alias("learn"), F.col(f"`{text_col}`").alias("text"))
     schema = f"block long, ids array<{kind}>, numbers array<long>, sizes array<int>, learns array<boolean>, tokens binary, words binary"
     blocks = write_table(rows.mapInArrow(_blocks, schema), "token-blocks")
-    n_words, n_tokens = blocks.agg(F.sum(F.octet_length("words") / 8), F.sum(F.octet_length("tokens") / 4)).first()
+    n_words, n_tokens = blocks.agg(F.sum(F.octet_length("words") / 8), F.sum(F.aggregate("sizes", F.lit(0).cast("long"), lambda n, size: n + size))).first()
 
     word_shards = int((n_words or 0) // SHARD_KEYS) + 1
     asked = blocks.select("block", "sizes", "learns", "tokens", "words").mapInPandas(_word_questions(word_shards), _QUESTIONS)
@@ -112,12 +113,12 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _packed(numbers: np.ndarray) -> bytes:
-    """32-bit numbers as all their first bytes, then all their second ones and so on, which compresses better."""
-    return numbers.view(np.uint8).reshape(-1, 4).T.tobytes()
+    """Numbers as all their first bytes, then all their second ones and so on, compressed: Spark handles far fewer bytes."""
+    return zstandard.compress(numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes(), 1)
 
 
-def _unpacked(raw: bytes) -> np.ndarray:
-    return np.frombuffer(raw, np.uint8).reshape(4, -1).T.copy().view(np.uint32).ravel()
+def _unpacked(raw: bytes, kind=np.uint32) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(raw), np.uint8).reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).ravel()
 
 
 class _Open:
@@ -191,7 +192,7 @@ def _word_questions(shards: int):
             for row in batch.itertuples():
                 b = _Block(row)
                 counts = np.bincount(b.token[b.learn], minlength=len(b.words)).astype(np.uint32)
-                found = [(s, row.block, b"", b"", b.words[at].tobytes(), counts[at].tobytes()) for s, at in _by_shard(_shards(b.words, shards))]
+                found = [(s, row.block, b"", b"", b.words[at].tobytes(), _packed(counts[at])) for s, at in _by_shard(_shards(b.words, shards))]
                 yield pd.DataFrame(found, columns=["shard", "block", "contexts", "runs", "words", "counts"])
 
     return ask
@@ -200,13 +201,13 @@ def _word_questions(shards: int):
 def _count_words(asked: pd.DataFrame) -> pd.DataFrame:
     """Each block's words with their counts over all blocks; and a row (block -1) with totals and frequent words."""
     sizes = asked["words"].map(len).to_numpy() // 8
-    words, counts = np.frombuffer(b"".join(asked["words"]), np.uint64), np.frombuffer(b"".join(asked["counts"]), np.uint32)
+    words, counts = np.frombuffer(b"".join(asked["words"]), np.uint64), np.concatenate([_unpacked(c) for c in asked["counts"]])
     distinct, inverse = np.unique(words, return_inverse=True)
     total = np.bincount(inverse, counts, len(distinct)).astype(np.uint64)
     answers = np.split(total[inverse], np.cumsum(sizes)[:-1])
     often = total >= SHARD_KEYS
     shard = int(asked["shard"].iloc[0])
-    rows = [(block, shard, a.tobytes(), 0, 0, b"") for block, a in zip(asked["block"], answers)]
+    rows = [(block, shard, _packed(a), 0, 0, b"") for block, a in zip(asked["block"], answers)]
     rows.append((-1, shard, b"", int(total.sum()), int((total > 0).sum()), np.stack([distinct[often], total[often]], 1).tobytes()))
     return pd.DataFrame(rows, columns=["block", "shard", "answer", "tokens", "words", "frequent"])
 
@@ -223,7 +224,7 @@ def _pair_questions(shards: int, frequent: np.ndarray):
                     starts, runs = _runs(context[at])
                     words = (b.words[word[at]] >> np.uint64(32)).astype(np.uint32)
                     contexts = b.words[context[at[starts]]]
-                    found.append((s, row.block, contexts.tobytes(), runs.astype(np.uint32).tobytes(), words.tobytes(), counts[at].tobytes()))
+                    found.append((s, row.block, contexts.tobytes(), _packed(runs.astype(np.uint32)), words.tobytes(), _packed(counts[at])))
                 yield pd.DataFrame(found, columns=["shard", "block", "contexts", "runs", "words", "counts"])
 
     return ask
@@ -231,8 +232,8 @@ def _pair_questions(shards: int, frequent: np.ndarray):
 
 def _answer_pairs(frequent: np.ndarray):
     def answer(asked: pd.DataFrame) -> pd.DataFrame:
-        read = lambda name, kind: np.frombuffer(b"".join(asked[name]), kind)
-        contexts, runs, words, counts = read("contexts", np.uint64) >> np.uint64(2), read("runs", np.uint32), read("words", np.uint32), read("counts", np.uint32)
+        contexts, words = (np.frombuffer(b"".join(asked[name]), kind) for name, kind in (("contexts", np.uint64), ("words", np.uint32)))
+        contexts, (runs, counts) = contexts >> np.uint64(2), (np.concatenate([_unpacked(x) for x in asked[name]]) for name in ("runs", "counts"))
         learned = np.flatnonzero(counts)
         context, word = np.repeat(contexts, runs)[learned], words[learned]
         order = np.lexsort((word, context))
@@ -247,7 +248,7 @@ def _answer_pairs(frequent: np.ndarray):
             totals = np.where(known[at] == context[starts], frequent[at, 1].astype(np.int64), totals)
         trie = PairTrie(context, word, PAIR_SHARE * n / np.repeat(totals, sizes))
         out = [
-            (block, int(asked["shard"].iloc[0]), trie.find(np.frombuffer(c, np.uint64) >> np.uint64(2), np.frombuffer(r, np.uint32), np.frombuffer(w, np.uint32)).tobytes())
+            (block, int(asked["shard"].iloc[0]), trie.find(np.frombuffer(c, np.uint64) >> np.uint64(2), _unpacked(r), np.frombuffer(w, np.uint32)).tobytes())
             for block, c, r, w in zip(asked["block"], asked["contexts"], asked["runs"], asked["words"])
         ]
         return pd.DataFrame(out, columns=["block", "shard", "answer"])
@@ -263,7 +264,7 @@ def _scores(word_shards: int, pair_shards: int, frequent: np.ndarray, train_toke
         answer = {(r.of, r.shard): r.answer for r in answers.itertuples()}
         counts, codes = np.zeros(len(b.words), np.uint64), np.zeros(len(word), np.uint8)
         for s, at in _by_shard(_shards(b.words, word_shards)):
-            counts[at] = np.frombuffer(answer["words", s], np.uint64)
+            counts[at] = _unpacked(answer["words", s], np.uint64)
         for s, at in _by_shard(_pair_shards(b.words[context], b.words[word], frequent, pair_shards)):
             codes[at] = np.frombuffer(answer["pairs", s], np.uint8)
         n = counts.astype(np.float64)
