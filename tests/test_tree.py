@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from treeframe.operators import stats, tree
+from treeframe.operators import domains, stats, tree
 
 WEATHER = [
     ("sunny", "hot", "high", "false", "false"),
@@ -224,13 +224,30 @@ def test_children_counts_sum_to_parent(spark, threshold):
             assert 0 <= r["gain"] <= 1
 
 
-def test_join_routing_matches_expression_routing(spark, monkeypatch):
+@pytest.mark.parametrize("limit", [(tree, "MAX_ROUTING_SPLITS"), (tree, "MAX_LEVEL_NODES"), (domains, "MAX_DOMAIN_ROWS")])
+def test_trees_beyond_each_limit_are_the_same(spark, monkeypatch, limit):
     rnd = random.Random(11)
     rows = [(rnd.choice("ab"), rnd.choice("123"), rnd.choice("uv"), rnd.choice(["t", "f"]), rnd.choice(["k1", "k2"])) for _ in range(200)]
     df = spark.createDataFrame(rows, "p string, q string, r string, y string, key string")
     dom = domain_df(spark, {"p": ["a", "b"], "q": ["1", "2", "3"], "r": ["u", "v"]})
     by_expression = tree.fit(df, ["p", "q", "r"], "y", dom, ["t", "f"], 3, tree_keys=["key"])
     expected = sorted(tuple(r) for r in by_expression.withColumn("gain", F.round("gain", 9)).collect())
-    monkeypatch.setattr(tree, "MAX_ROUTING_SPLITS", 0)
+    monkeypatch.setattr(*limit, 0)
     by_join = tree.fit(df, ["p", "q", "r"], "y", dom, ["t", "f"], 3, tree_keys=["key"])
     assert sorted(tuple(r) for r in by_join.withColumn("gain", F.round("gain", 9)).collect()) == expected
+
+
+def test_no_training_rows_with_large_domains(spark, monkeypatch):
+    monkeypatch.setattr(domains, "MAX_DOMAIN_ROWS", 0)
+    train = spark.createDataFrame([], "a boolean, y boolean")
+    nodes = tree.fit(train, ["a"], "y", domain_df(spark, {"a": ["true", "false"]}), [True, False], 0).collect()
+    assert [(r["node_id"], r["parent_id"], r["kind"], r["n_rows"], r["label_counts"]) for r in nodes] == [(0, None, "empty", 0, [0, 0])]
+
+
+def test_visited_splits_of_large_trees_are_the_same(spark, monkeypatch):
+    nodes = tree.fit(weather(spark), WEATHER_FEATURES, "play", domain_df(spark, WEATHER_DOMAINS), ["true", "false"], 0)
+    rows = weather(spark).union(spark.createDataFrame([("fog", "hot", "high", "false", "true")], weather(spark).schema))
+    visits = lambda: sorted(map(str, tree.visited_splits(rows, nodes, WEATHER_FEATURES).collect()))
+    by_expression = visits()
+    monkeypatch.setattr(tree, "MAX_EXPRESSION_NODES", 0)
+    assert visits() == by_expression and len(by_expression) > len(WEATHER)

@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from treeframe.operators.joins import join_on
 from treeframe.session import materialize
 
 # Largest domain table that is ever brought to the driver.
@@ -58,19 +59,19 @@ def infer_domains(df: DataFrame, attributes) -> DataFrame:
     return with_ordinals(long, [F.col("value").isNull().desc(), F.col("_num").asc(), F.col("value").asc()]).drop("_num")
 
 
-def with_ordinals(values: DataFrame, order: Sequence[Column]) -> DataFrame:
-    """Adds ``ordinal``, the 1-based place of each row among those of its ``attribute``.
+def with_ordinals(values: DataFrame, order: Sequence[Column], by: Sequence[str] = ("attribute",)) -> DataFrame:
+    """Adds ``ordinal``, the 1-based place of each row among those with equal ``by`` columns.
 
     Rows are dealt to partitions by range and written down, so no task ranks all
-    values of an attribute: a row's place is its place in its own partition plus
-    the rows that the attribute has in earlier ones.
+    values of a group: a row's place is its place in its own partition plus
+    the rows that the group has in earlier ones.
     """
-    dealt = materialize(values.repartitionByRange(F.col("attribute"), *order).withColumn("_part", F.spark_partition_id()))
-    sizes = dealt.groupBy("attribute", "_part").agg(F.count(F.lit(1)).alias("_n"))
-    earlier = Window.partitionBy("attribute").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    before = sizes.select("attribute", "_part", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
-    place = F.row_number().over(Window.partitionBy("attribute", "_part").orderBy(*order))
-    placed = dealt.withColumn("_place", place).join(before, ["attribute", "_part"])
+    dealt = materialize(values.repartitionByRange(*map(F.col, by), *order).withColumn("_part", F.spark_partition_id()))
+    sizes = dealt.groupBy(*by, "_part").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy(*by).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    before = sizes.select(*by, "_part", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    place = F.row_number().over(Window.partitionBy(*by, "_part").orderBy(*order))
+    placed = join_on(dealt.withColumn("_place", place), before, [*by, "_part"])
     return placed.withColumn("ordinal", (F.col("_place") + F.col("_before")).cast("int")).drop("_part", "_place", "_before")
 
 
@@ -79,11 +80,11 @@ def _is_numeric(df: DataFrame, attribute: str) -> bool:
     return t in ("integer", "long", "short", "byte")
 
 
-def collect_domains(domains: DataFrame) -> dict[str, list[str | None]]:
-    """Domain values per attribute, in declared order, on the driver (size-checked)."""
+def collect_domains(domains: DataFrame) -> dict[str, list[str | None]] | None:
+    """Domain values per attribute, in declared order, on the driver; None if they are too many for it."""
     rows = domains.select("attribute", "value", "ordinal").limit(MAX_DOMAIN_ROWS + 1).collect()
     if len(rows) > MAX_DOMAIN_ROWS:
-        raise ValueError(f"domain table has more than {MAX_DOMAIN_ROWS} rows")
+        return None
     out: dict[str, list[tuple[int, str | None]]] = {}
     for r in rows:
         out.setdefault(r["attribute"], []).append((r["ordinal"], r["value"]))
@@ -92,4 +93,5 @@ def collect_domains(domains: DataFrame) -> dict[str, list[str | None]]:
 
 def label_values_from(domains: DataFrame, label: str) -> list[str | None]:
     """Declared label values, in order, from a label domain table."""
-    return collect_domains(domains.where(F.col("attribute") == label)).get(label, [])
+    found = domains.where(F.col("attribute") == label).select("ordinal", "value").collect()
+    return [r["value"] for r in sorted(found, key=lambda r: r["ordinal"])]

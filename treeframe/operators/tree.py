@@ -9,8 +9,8 @@ Training (``fit``)
     of the level its label counts per attribute value; and the gains, the
     best split and the leaf decisions are column expressions over those
     counts. The level's decisions (one row per node, size-checked) come back
-    to the driver to build the next level's expression (for very large trees
-    the rows move down by a join on the node number instead). All nodes of all
+    to the driver to build the next level's expression. Trees or domains too
+    large for that grow by joins instead, with the same result. All nodes of all
     trees of a level are decided by one job, so the number of jobs grows with
     the depth (at most one level per feature), not with the number of nodes.
 
@@ -46,7 +46,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from treeframe.operators.domains import as_text, collect_domains, text_of
+from treeframe.operators.domains import as_text, collect_domains, text_of, with_ordinals
 from treeframe.operators import sqltext as Q
 from treeframe.operators.joins import join_on
 from treeframe.operators.stats import GAIN_DECIMALS
@@ -97,10 +97,9 @@ def _split_terms(counts: list[Column], n_v: Column) -> Column:
 # single task; larger levels keep Spark's partitioning.
 SINGLE_TASK_ROWS = 2_000_000
 
-# Most split nodes routed by one expression built from them; beyond this the
-# rows of each level are routed by a join on the node number.
+# Most split nodes routed by one expression built from them, and most nodes of a
+# level whose decisions come to the driver. Larger trees grow by joins.
 MAX_ROUTING_SPLITS = 10_000
-# Most nodes of one level.
 MAX_LEVEL_NODES = 200_000
 
 
@@ -164,15 +163,22 @@ def fit(
     label_texts = [text_of(v) for v in label_values]
     label_type = rows.schema[label].dataType.simpleString()
     w = F.col(weight) if weight else F.lit(1)
-    doms = collect_domains(domains.where(F.col("attribute").isin(*features)))
-    doms = {f: doms.get(f, []) for f in features}
+    domains = domains.where(F.col("attribute").isin(*features))
+    doms = collect_domains(domains)
+    if doms is not None:
+        doms = {f: doms.get(f, []) for f in features}
     ordcol = {f: f"_o{i}" for i, f in enumerate(features)}
 
-    # One scan: collapse the rows to (tree, declared positions, label) weights.
+    # One scan: collapse the rows to (tree, declared positions, label) weights. With
+    # very large domains the values stay texts here and get their positions by joins.
+    def position(f: str) -> Column:
+        value = as_text(F.col(f))
+        return value if doms is None else _ordinal_expr(value, doms[f])
+
     label_index = _ordinal_expr(as_text(F.col(label)), label_texts)
     base = rows.select(
         *[F.col(k) for k in keys],
-        *[_ordinal_expr(as_text(F.col(f)), doms[f]).alias(ordcol[f]) for f in features],
+        *[position(f).alias(ordcol[f]) for f in features],
         label_index.alias("_y"),
         w.alias("_w"),
     ).where(F.col("_y").isNotNull())
@@ -187,7 +193,6 @@ def fit(
     key_types = {k: weighted.schema[k].dataType.simpleString() for k in ikeys}
 
     labels_array = F.array(*[F.lit(t) for t in label_texts])
-    n_values = sum(len(v) for v in doms.values())
     n_labels = len(label_texts)
 
     # A node is identified by its tree key and its ordinal path (the declared
@@ -272,38 +277,42 @@ def fit(
         ]
 
     decided_cols = decide(F.col("_used"))
+
+    def decisions(frontier: DataFrame, one_task: bool = False) -> DataFrame:
+        cont = frontier.select(*group_cols, "_y", "_w", explode_entries).where(keep_entry)
+        cont = cont.groupBy(*group_cols, "a", "o").agg(*cont_aggs)
+        cont = cont.coalesce(1) if one_task else cont
+        return cont.groupBy(*group_cols).agg(*node_aggs).select(*decided_cols)
+
+    def grow_by_joins() -> DataFrame:
+        return _grow_by_joins(weighted, decisions, domains, doms is None, keys, ordcol, n_labels, label_type)
+
+    if doms is None:
+        return grow_by_joins()
+    n_values = sum(len(v) for v in doms.values())
     levels: list[list] = []
     splits_by_tree: dict = {}
     pending: list = []
     n_level_nodes = weighted.count() if keys else 1
     n_splits = 0
-    # Rows of the current level when routed by joins (trees too large for
-    # one routing expression); None while expressions route them.
-    routed = None
     for depth in range(len(features) + 1):
         if depth == 0:
             frontier = weighted.select(
                 *ikeys, "_used0", "_thr", F.lit(0).alias("_nid"), *ordcol.values(), "_y", "_w"
             ).withColumn("_used", F.col("_used0"))
-        elif routed is None:
+        else:
             nid = route_to_level(splits_by_tree, pending)
             used_by_nid = "array(" + ", ".join(Q.literal(node["used"], "array<string>") for node in pending) + ")"
             frontier = weighted.select(
                 *ikeys, "_used0", "_thr", nid.alias("_nid"), *ordcol.values(), "_y", "_w"
             ).where(F.col("_nid").isNotNull()).withColumn("_used", F.element_at(F.expr(used_by_nid), F.col("_nid") + 1))
-        else:
-            frontier = routed
-        cont = frontier.select(*group_cols, "_y", "_w", explode_entries).where(keep_entry)
-        cont = cont.groupBy(*group_cols, "a", "o").agg(*cont_aggs)
-        if n_level_nodes * (n_values + 1) <= SINGLE_TASK_ROWS:
-            cont = cont.coalesce(1)
-        decided = cont.groupBy(*group_cols).agg(*node_aggs).select(*decided_cols)
+        decided = decisions(frontier, n_level_nodes * (n_values + 1) <= SINGLE_TASK_ROWS)
 
         # A level's decisions are small (one row per node, size-checked):
         # they come to the driver in one job and route the next level.
         got = decided.limit(MAX_LEVEL_NODES + 1).collect()
         if len(got) > MAX_LEVEL_NODES:
-            raise ValueError(f"a tree level has more than {MAX_LEVEL_NODES} nodes")
+            return grow_by_joins()
         level = []
         for r in got:
             d = r.asDict()
@@ -318,13 +327,13 @@ def fit(
         if not splits:
             break
         n_splits += len(splits)
+        n_level_nodes = sum(len(doms[d["split_attribute"]]) for d in splits)
+        if n_splits > MAX_ROUTING_SPLITS or n_level_nodes > MAX_LEVEL_NODES:
+            return grow_by_joins()
         pending = []
-        first_child = []
         for d in splits:
             splits_by_tree.setdefault(d["kv"], {})[d["opath"]] = d
             attr = d["split_attribute"]
-            key_values = [list(v) if isinstance(v, tuple) else v for v in d["kv"]]
-            first_child.append((*key_values, d["_nid"], attr, len(pending)))
             for i, v in enumerate(doms[attr]):
                 step = f"/{attr}={'NULL' if v is None else v}"
                 pending.append(
@@ -337,25 +346,61 @@ def fit(
                         "used": list(d["used"]) + [attr],
                     }
                 )
-        n_level_nodes = len(pending)
-        if routed is not None or n_splits > MAX_ROUTING_SPLITS:
-            # Too many splits for one expression: move the level's rows to
-            # their children by a join on the node number. The children of a
-            # split are numbered consecutively in domain order, so a child's
-            # number is its first sibling's plus the row's declared position.
-            step_schema = ", ".join([f"`{k}` {key_types[k]}" for k in ikeys] + ["_nid int", "_split string", "_first long"])
-            step_df = spark.createDataFrame(first_child, step_schema)
-            used_df = spark.createDataFrame(
-                [(i, node["used"]) for i, node in enumerate(pending)], "_nid int, _used array<string>"
-            )
-            child = F.col("_first") + _ordinal_of(F.col("_split"), features, ordcol) - 1
-            moved = join_on(frontier.drop("_used"), step_df, [*ikeys, "_nid"]).withColumn("_nid", child.cast("int"))
-            moved = moved.where(F.col("_nid").isNotNull()).drop("_split", "_first").join(used_df, "_nid")
-            routed = materialize(moved.select(*ikeys, "_used0", "_thr", "_nid", *ordcol.values(), "_y", "_w", "_used"))
 
     return _node_table(spark, levels, keys, ikeys, key_types, doms, label_texts, label_type)
 
 
+def _grow_by_joins(
+    weighted: DataFrame, decisions, domains: DataFrame, texts: bool, keys: list, ordcol: dict, n_labels: int, label_type: str
+) -> DataFrame:
+    """The node table of trees of any size: nodes, rows and domains stay in DataFrames.
+
+    ``_nid`` is a node's ordinal path. ``texts``: the features of ``weighted`` are
+    still values, not positions.
+    """
+    ikeys = keys or ["_g"]
+    here = [*ikeys, "_nid"]
+    root = F.array().cast("array<int>").alias("_nid")
+    given = domains.dropDuplicates(["attribute", "value"]).select("attribute", "value", F.col("ordinal").alias("_given"))
+    domains = materialize(with_ordinals(given, [F.col("_given").asc(), F.col("value").asc()]).select("attribute", "value", "ordinal"))
+    if texts:
+        for f, c in ordcol.items():
+            places = domains.where(F.col("attribute") == f).select(F.col("value").alias(c), F.col("ordinal").alias("_at"))
+            weighted = join_on(weighted, places, [c], "left").drop(c).withColumnRenamed("_at", c)
+        weighted = materialize(weighted)
+
+    frontier = weighted.withColumn("_nid", root).withColumn("_used", F.col("_used0"))
+    start = weighted.select(*ikeys).distinct() if keys else weighted.sparkSession.range(1).select(F.lit(0).alias("_g"))
+    open_nodes = start.select(*ikeys, root, F.lit(None).cast("string").alias("branch_value"), F.lit("").alias("path"))
+    nodes = None
+    for _ in range(len(ordcol) + 1):
+        level = materialize(join_on(open_nodes, decisions(frontier).drop("_used0", "_used"), here, "left"))
+        nodes = level if nodes is None else nodes.unionByName(level)
+        splits = level.where(F.col("kind") == "split")
+        if splits.isEmpty():
+            break
+        step = F.concat("path", F.lit("/"), "split_attribute", F.lit("="), F.coalesce("value", F.lit("NULL")))
+        open_nodes = splits.join(domains, F.col("split_attribute") == F.col("attribute")).select(
+            *ikeys, F.concat("_nid", F.array("ordinal")).alias("_nid"), F.col("value").alias("branch_value"), step.alias("path")
+        )
+        moved = join_on(frontier, splits.select(*here, "split_attribute"), here)
+        moved = moved.withColumn("_at", _ordinal_of(F.col("split_attribute"), list(ordcol), ordcol)).where(F.col("_at").isNotNull())
+        moved = moved.withColumn("_nid", F.concat("_nid", F.array("_at"))).withColumn("_used", F.concat("_used", F.array("split_attribute")))
+        frontier = materialize(moved.drop("_at", "split_attribute"))
+
+    nodes = with_ordinals(nodes.withColumn("depth", F.size("_nid")), [F.col("depth").asc(), F.col("_nid").asc()], ikeys)
+    nodes = materialize(nodes.withColumn("node_id", F.col("ordinal").cast("long") - 1))
+    parents = nodes.select(*ikeys, F.col("_nid").alias("_up"), F.col("node_id").alias("parent_id"))
+    nodes = nodes.withColumn("_up", F.when(F.col("depth") > 0, F.slice("_nid", 1, F.col("depth") - 1)))
+    nodes = join_on(nodes, parents, [*ikeys, "_up"], "left").withColumns({
+        "kind": F.coalesce("kind", F.lit("empty")),
+        "n_rows": F.coalesce("n_rows", F.lit(0).cast("long")),
+        "label_counts": F.coalesce("label_counts", F.array_repeat(F.lit(0).cast("long"), n_labels)),
+        "prediction": F.col("_pred").cast(label_type),
+    })
+    return nodes.select(*keys, *NODE_COLUMNS)
+
+
 def _node_table(spark, levels, keys, ikeys, key_types, doms, label_texts, label_type) -> DataFrame:
     """The node table from the decided levels: every split gets one child per
     declared value (those without rows are 'empty'), and ids follow
@@ -496,14 +541,31 @@ def visited_splits(rows: DataFrame, nodes: DataFrame, features: Sequence[str], t
     prediction_type = nodes.schema["prediction"].dataType.simpleString()
     collected = _collect_nodes(nodes, keys, MAX_EXPRESSION_NODES)
     if collected is None:
-        raise ValueError(f"tree has more than {MAX_EXPRESSION_NODES} nodes")
-    r = rows.withColumn("_route", route_expression(collected, features, keys, prediction_type, with_visits=True))
-    r = r.withColumn("_visits", F.col("_route.visits")).drop("_route")
+        ends = route_by_joins(rows, nodes, features, keys).withColumnRenamed("node_id", "_end")
+        r = join_on(ends, _splits_down_to(nodes, keys).withColumnRenamed("node_id", "_end"), [*keys, "_end"])
+    else:
+        r = rows.withColumn("_route", route_expression(collected, features, keys, prediction_type, with_visits=True))
+        r = r.withColumn("_visits", F.col("_route.visits")).drop("_route")
     r = r.select("*", F.posexplode("_visits").alias("_pos", "_visit"))
     used = F.transform(F.slice(F.col("_visits"), 1, F.col("_pos")), lambda v: v["split_attribute"])
     return r.select(*rows.columns, F.col("_visit.node_id").alias("split_node_id"), used.alias("used"))
 
 
+def _splits_down_to(nodes: DataFrame, keys: list) -> DataFrame:
+    """For each node, ``_visits``: the splits from the root down to it, itself included."""
+    own = F.when(F.col("kind") == "split", F.array(F.struct("node_id", "split_attribute")))
+    own = F.coalesce(own, F.array().cast("array<struct<node_id:bigint,split_attribute:string>>"))
+    nodes = nodes.select(*keys, "node_id", "parent_id", own.alias("_visits"))
+    level = materialize(nodes.where(F.col("parent_id").isNull()).drop("parent_id"))
+    found = level
+    while not level.isEmpty():
+        above = level.select(*keys, F.col("node_id").alias("parent_id"), F.col("_visits").alias("_above"))
+        level = join_on(nodes, above, [*keys, "parent_id"])
+        level = materialize(level.select(*keys, "node_id", F.concat("_above", "_visits").alias("_visits")))
+        found = found.unionByName(level)
+    return found
+
+
 def route_by_joins(rows: DataFrame, nodes: DataFrame, features: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
     """Adds node_id and prediction by walking the tree with one pair of joins per level.
 
