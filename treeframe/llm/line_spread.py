@@ -2,9 +2,10 @@
 
 A HyperLogLog sketch per line hash counts the sites that hold the line; sketches
 merge in the aggregation, so a line that is everywhere costs no more than others
-after the first step. Lines whose estimate is near the threshold get an exact
-distinct count. What is spread over enough sites is cut from all documents.
-Everything is built-in Spark expressions.
+after the first step. Different texts that hold it are counted alike, so a text
+copied to many sites doesn't make boilerplate of its own lines. Lines whose
+estimate is near the threshold get an exact distinct count. What is spread over
+enough sites is cut from all documents. Everything is built-in Spark expressions.
 """
 
 from __future__ import annotations
@@ -34,26 +35,31 @@ def _lines(docs: DataFrame, *keep: str) -> DataFrame:
 
 
 def spread_lines(docs: DataFrame, text_col: str = "text", site_col: str = "source", min_sites: int = 10) -> DataFrame:
-    """(hash_a, hash_b) of each line that at least ``min_sites`` different sites have. NULL sites count as one."""
-    docs = docs.select(F.col(f"`{text_col}`").alias("text"), F.coalesce(F.col(f"`{site_col}`").cast("string"), F.lit("")).alias("site"))
-    lines = _lines(docs, "site")
-    sketches = lines.groupBy(*_HASH).agg(F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(SKETCH_BITS))).alias("sites"))
-    likely = write_table(sketches.where(F.col("sites") >= min_sites * (1 - NEAR)), "likely-lines")
-    near = likely.where(F.col("sites") <= min_sites * (1 + NEAR)).select(*_HASH)
-    exact = lines.join(near, _HASH, "left_semi").groupBy(*_HASH, "site").count().groupBy(*_HASH).agg(F.count("*").alias("sites"))
-    sure = likely.where(F.col("sites") > min_sites * (1 + NEAR))
-    return sure.unionByName(exact.where(F.col("sites") >= min_sites)).select(*_HASH)
+    """(hash_a, hash_b) of each line that at least ``min_sites`` different sites and as many different texts have.
+
+    NULL sites count as one.
+    """
+    text, site = F.col(f"`{text_col}`"), F.coalesce(F.col(f"`{site_col}`").cast("string"), F.lit(""))
+    counted = ["site", "content"]
+    lines = _lines(docs.select(text.alias("text"), site.alias("site"), F.xxhash64(text).alias("content")), *counted)
+    sketches = lines.groupBy(*_HASH).agg(*(F.hll_sketch_estimate(F.hll_sketch_agg(c, F.lit(SKETCH_BITS))).alias(c) for c in counted))
+    likely = write_table(sketches.where(F.least(*counted) >= min_sites * (1 - NEAR)), "likely-lines")
+    spread = likely.select(*_HASH)
+    for c in counted:
+        near = likely.where(F.col(c) <= min_sites * (1 + NEAR)).select(*_HASH)
+        exact = lines.join(near, _HASH, "left_semi").groupBy(*_HASH, c).count().groupBy(*_HASH).agg(F.count("*").alias("n"))
+        spread = spread.join(exact.where(F.col("n") < min_sites), _HASH, "left_anti")
+    return spread
 
 
 def cut_spread_lines(
-    docs: DataFrame, text_col: str = "text", site_col: str = "source", min_sites: int = 10, max_share: float = 0.5,
-    out: str | None = None,
+    docs: DataFrame, text_col: str = "text", site_col: str = "source", min_sites: int = 10, out: str | None = None,
 ) -> DataFrame:
     """``docs`` with spread lines cut from the text, all rows and columns kept.
 
-    A document that would lose more than ``max_share`` of its characters is a
-    copy of a whole document, not a page with boilerplate, and stays as it is
-    (document deduplication judges it). Lines of white space alone are never cut,
+    A document without any line of its own, whose lines are all spread, is a copy
+    and not a page with boilerplate, and stays as it is (document deduplication
+    judges it). Lines of white space alone are never cut,
     and a NULL text stays NULL. With ``out``, that column gets the number of lines
     cut; an existing one is replaced.
     """
@@ -72,7 +78,7 @@ def cut_spread_lines(
         lambda a, b: F.slice("__lines", a + 2, b - a - 1),
     )
     rest = lines.withColumn("__rest", F.array_join(F.flatten(runs), "\n")).drop("__lines")
-    cut = F.coalesce(F.length("__rest") >= (1 - max_share) * F.length(text), F.lit(False))
+    cut = F.coalesce(F.col("__rest").rlike(r"\S"), F.lit(False))
     if out:
         rest = rest.withColumn(out, F.when(cut, F.size("__cut")).otherwise(0))
     return rest.withColumn(text_col, F.when(cut, F.col("__rest")).otherwise(text)).drop("__cut", "__rest")
