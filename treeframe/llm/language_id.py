@@ -12,7 +12,7 @@ from itertools import combinations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Families of closely related languages, by ISO 639-1 code. Other languages are families of their own.
@@ -25,8 +25,10 @@ FAMILIES = {
     "indo-aryan": "bn gu hi mr ne pa ur".split(),
 }
 
-#: Labelled texts that the machines are fitted on, over all languages (about, and never much more).
+#: Labelled texts that the machines are fitted on, over all languages, if each then gets at least ``LEAST_TEXTS``.
 SAMPLE_TEXTS = 1000
+#: Texts of each language that the machines are fitted on at least, if it has as many.
+LEAST_TEXTS = 10
 #: Hashed trigrams that are told apart.
 FEATURES = 4096
 #: Bytes of a text that are counted at once.
@@ -89,18 +91,20 @@ class Model:
 def fit(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", sample_texts: int = SAMPLE_TEXTS) -> Model | None:
     """Machines fitted on about ``sample_texts`` different texts, equally many of each language.
 
-    Rows with a NULL language or a text without a letter teach nothing. Without
-    any other row there is no model (None).
+    A language's texts are those with the smallest hashes, so every language has
+    some, however many texts or languages there are. Rows with a NULL language or a
+    text without a letter teach nothing. Without any other row there is no model
+    (None).
     """
     rows = labelled.select(F.col(f"`{text_col}`").alias("text"), F.col(f"`{lang_col}`").alias("lang"))
-    rows = rows.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    place = F.pmod(F.xxhash64("text"), F.lit(1_000_000))
-    sizes = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.approx_count_distinct(F.xxhash64("text")).alias("n")).collect()}
+    rows = rows.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).withColumn("hash", F.xxhash64("text"))
+    sizes = rows.groupBy("lang").agg(F.approx_count_distinct("hash").alias("n")).collect()
     if not sizes:
         return None
-    each = sample_texts / len(sizes)
-    share = F.create_map(*(F.lit(x) for lang, n in sizes.items() for x in (lang, int(1_000_000 * min(1, each / n)))))
-    sample = rows.where(place < share[F.col("lang")]).groupBy("lang", F.xxhash64("text")).agg(F.any_value("text").alias("text"))
+    each = max(LEAST_TEXTS, sample_texts // len(sizes))
+    limit = F.create_map(*(F.lit(x) for r in sizes for x in (r["lang"], _hash_limit(r["n"], each))))
+    few = rows.where(F.col("hash") <= limit[F.col("lang")]).groupBy("lang", "hash").agg(F.any_value("text").alias("text"))
+    sample = few.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("hash"))).where(F.col("rank") <= each)
 
     def vectors(batches):
         for batch in batches:
@@ -114,6 +118,12 @@ def fit(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", sam
     return Model(got["lang"].tolist(), np.stack([np.frombuffer(r, np.float32) for r in got["row"]]))
 
 
+def _hash_limit(texts: int, wanted: int) -> int:
+    """A 64-bit hash that at least ``wanted`` of so many texts, and few more than twice as many, don't exceed."""
+    among = 2 * wanted + 50
+    return 2**63 - 1 if texts <= among else 2**64 * among // texts - 2**63
+
+
 def identify(text: str | Column, model: Model | None) -> Column:
     """Struct (lang, score). A text that is NULL or has no letter is ``und``, as is any text without a model."""
 
