@@ -2,9 +2,9 @@
 
 Every paragraph passes points for its length and commas to the containers around
 it, fewer the farther away they are. A container's points are discounted by the
-share of its text that is in links. The best container and those of its siblings
-that score well or read like text are kept; their blocks, in page order, are the
-main text. Pages are taken one by one inside each partition, without a shuffle.
+share of its text that is in links. The best container shows where the article is:
+the whole article around it is kept, and those of its siblings that score well or
+read like text; their blocks, in page order, are the main text. Pages are taken one by one inside each partition, without a shuffle.
 """
 
 from __future__ import annotations
@@ -142,7 +142,7 @@ def main_text(html: str | None) -> str:
     best = max(nodes, key=_worth)
     if not best.chars:
         return ""
-    return " ".join(block for node in _with_siblings(best) for block in _blocks(node))
+    return " ".join(block for node in _with_siblings(_article_of(best)) for block in _blocks(node))
 
 
 def _in_order(root: Node) -> list[Node]:
@@ -184,6 +184,16 @@ def _worth(node: Node) -> float:
     return (node.points + favour * bool(node.points)) * (1 - node.link_chars / max(node.chars, 1))
 
 
+def _article_of(best: Node) -> Node:
+    """The outermost article around a container, else the nearest main element, else the nearest favoured one, else itself."""
+    around = [best]
+    while around[-1].parent:
+        around.append(around[-1].parent)
+    articles = [n for n in around if n.tag == "article"][-1:]
+    mains = [n for n in around if n.tag == "main"]
+    return [*articles, *mains, *(n for n in around if n.favoured), best][0]
+
+
 def _with_siblings(best: Node) -> list[Node]:
     """The best container, and siblings that score well beside it or are paragraphs of running text."""
     if not best.parent:
