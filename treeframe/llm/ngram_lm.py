@@ -1,14 +1,15 @@
-"""Language-model scores of documents, by a bigram model of the whole corpus.
+"""Language-model scores of documents, by a trigram model of the whole corpus.
 
 The corpus is turned into blocks: some millions of tokens as numbers, with the
-block's own word list. Blocks ask shards: each shard holds a range of words or
-word pairs, adds up the counts of all blocks, and answers each block's list.
-A pair shard keeps its part of the model as a compact trie. So the model is as
+block's own word list. Blocks ask shards: each shard holds a range of words,
+pairs or triples, adds up the counts of all blocks, and answers each block's list.
+A shard of pairs or triples keeps its part of the model as a compact trie. So the model is as
 large as the corpus makes it, and no task, nor the driver, holds all of it.
 
-The model gives word w after v the chance S * c(vw) / c(v) + (1 - S) * P(w), with
-S = PAIR_SHARE, or P(w) if v is unknown. P(w) = (c(w) + 0.5) / (N + 0.5 * (V + 1))
-is the chance of w alone.
+The model gives word w after u and v the chance (c(uvw) + M * P(w|v)) / (c(uv) + M),
+with M = MASS and P(w|v) = (c(vw) + M * P(w)) / (c(v) + M), so a context weighs more
+the more often it was seen. P(w) = (c(w) + 0.5) / (N + 0.5 * (V + 1)) is the chance
+of w alone. The first word of a text has only the text's start before it.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterator
 from itertools import count
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -26,19 +28,24 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from treeframe.llm.ngram_trie import PairTrie, chance
+from treeframe.llm.ngram_trie import PairTrie, count_of
 from treeframe.session import write_table
 
 #: Tokens in a block (a text is cut where a block is full).
 BLOCK_TOKENS = 1_000_000
 #: Questions that a shard gets, about. A context more frequent than this is spread over several shards.
 SHARD_KEYS = 1_000_000
-#: Weight of what followed the word before, against the word's own chance.
-PAIR_SHARE = 0.2
+#: Weight of the chance after a shorter context, in counts of the longer one.
+MASS = 10.0
 #: Bytes of a text that are cut into words at once.
 _PART = 4_000_000
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
+#: Stands before a text's start; no word has a space.
+_OUTSIDE = b" "
+#: Bits that a context's hash is cut by inside its shard; 40 are left.
+_CUT = 24
+_OUTSIDE_HASH = np.uint64(xxhash.xxh64_intdigest(_OUTSIDE))
 
 
 def score(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -46,7 +53,7 @@ def score(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col: str
 
     Tokens are words between ASCII white space, A-Z in lower case, then one end
     of text. The model learns from rows for which ``learn`` is true. Scores are
-    sums of log10 chances, of words alone (base) and after their predecessors.
+    sums of log10 chances, of words alone (base) and after the two before them.
     A NULL text is empty and has its end only. Without any row to learn from,
     every token has chance 1. Repeated rows are all returned; other columns are
     not read.
@@ -67,12 +74,12 @@ def score(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col: str
     frequent = np.concatenate([np.zeros((0, 2), np.uint64), *(np.frombuffer(r["frequent"], np.uint64).reshape(-1, 2) for r in seen)])
     frequent = frequent[np.argsort(frequent[:, 0])]
 
-    pair_shards = int((n_tokens or 0) // SHARD_KEYS) + 1
-    asked = blocks.select("block", "sizes", "learns", "tokens", "words").mapInPandas(_pair_questions(pair_shards, frequent), _QUESTIONS)
-    pairs = asked.groupBy("shard").applyInPandas(_answer_pairs(frequent), "block long, shard int, answer binary")
-    answers = words.where("block >= 0").select("block", F.lit("words").alias("of"), "shard", "answer").unionByName(pairs.withColumn("of", F.lit("pairs")))
+    shards = int((n_tokens or 0) // SHARD_KEYS) + 1
+    asked = blocks.select("block", "sizes", "learns", "tokens", "words").mapInPandas(_gram_questions(shards, frequent), _QUESTIONS)
+    grams = asked.groupBy("shard").applyInPandas(_answer_grams, "block long, shard int, answer binary")
+    answers = words.where("block >= 0").select("block", F.lit("words").alias("of"), "shard", "answer").unionByName(grams.withColumn("of", F.lit("grams")))
 
-    finish = _scores(word_shards, pair_shards, frequent, train_tokens, vocabulary)
+    finish = _scores(word_shards, shards, frequent, train_tokens, vocabulary)
     schema = f"id {kind}, number long, n_tokens long, n_known long, base_score double, score double"
     parts = blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInPandas(finish, schema)
     sums = parts.groupBy("number").agg(F.first("id").alias(id_col), *(F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base_score", "score")))
@@ -95,15 +102,15 @@ def _parts(text: str | None) -> Iterator[list[bytes]]:
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each piece of a text is its tokens after one more, the token that they follow."""
+    """Each piece of a text is its tokens after two more, the tokens that they follow."""
     first, number, block, held, b = TaskContext.get().partitionId() << 40, 0, 0, 0, _Open()
     for batch in batches:
         kind = batch.schema.field("id").type
         for key, learn, text in zip(*(batch.column(c) for c in ("id", "learn", "text"))):
-            before = b""
+            before = [_OUTSIDE, b""]
             for words in _parts(text.as_py()):
-                b.add(key.as_py(), first + number, learn.as_py(), [before, *words])
-                held, before = held + len(words), words[-1] if words else before
+                b.add(key.as_py(), first + number, learn.as_py(), [*before, *words])
+                held, before = held + len(words), [*before, *words[-2:]][-2:]
                 if held >= BLOCK_TOKENS:
                     yield b.row(first + block, kind)
                     block, held, b = block + 1, 0, _Open()
@@ -142,34 +149,61 @@ class _Open:
 
 
 class _Block:
-    """A block's tokens: the scored ones, each with the one before it, by number in the block's word list."""
+    """A block's tokens by number in its word list, and the places of the scored ones."""
 
     def __init__(self, row) -> None:
         self.words = np.frombuffer(row.words, np.uint64)
-        tokens, sizes = _unpacked(row.tokens), np.asarray(row.sizes, np.int64)
-        scored = np.ones(len(tokens), bool)
-        scored[np.cumsum(sizes) - sizes] = False
-        at = np.flatnonzero(scored)
-        self.after, self.token, self.sizes = tokens[at - 1], tokens[at], sizes - 1
+        self.tokens, sizes = _unpacked(row.tokens), np.asarray(row.sizes, np.int64)
+        scored, starts = np.ones(len(self.tokens), bool), np.cumsum(sizes) - sizes
+        scored[starts] = scored[starts + 1] = False
+        self.at, self.sizes = np.flatnonzero(scored), sizes - 2
+        self.token = self.tokens[self.at]
         self.learn = np.repeat(np.asarray(row.learns, bool), self.sizes)
 
-    def pairs(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Different pairs by context, and for each token the number of its pair."""
-        both, inverse = np.unique(self.after.astype(np.uint64) << np.uint64(32) | self.token, return_inverse=True)
-        return (both >> np.uint64(32)).astype(np.int64), (both & np.uint64(0xFFFFFFFF)).astype(np.int64), inverse
+    def grams(self, frequent: np.ndarray) -> tuple[_Grams, _Grams]:
+        """Different pairs (those of all neighbours, since they are contexts too) and triples."""
+        ways = _ways(self.words, frequent)
+        first, second, pair = _different(self.tokens[:-1], self.tokens[1:])
+        pairs = _Grams(first, second, self.words[first], ways[first], pair[self.at - 1], self.learn)
+        context, word, triple = _different(pair[self.at - 2], self.token)
+        u, v = first[context], second[context]
+        inside = self.words[self.tokens[self.at - 2]] != _OUTSIDE_HASH
+        triples = _Grams(context, word, self.words[u] * _MIX + self.words[v], np.minimum(ways[u], ways[v]), triple, self.learn & inside)
+        return pairs._replace(before=pair[self.at - 2]), triples
+
+
+class _Grams(NamedTuple):
+    """Different pairs or triples: numbers of context and last word, the context's hash, and over how many shards it is spread."""
+
+    context: np.ndarray
+    word: np.ndarray
+    key: np.ndarray
+    ways: np.ndarray
+    #: For each scored token, the one that ends with it, and whether it is learned.
+    of: np.ndarray
+    learn: np.ndarray
+    #: For each scored token, the pair before it.
+    before: np.ndarray | None = None
+
+    def shards(self, words: np.ndarray, shards: int) -> np.ndarray:
+        return _shards(self.key + ((words[self.word] * _MIX) >> np.uint64(40)) % self.ways, shards)
+
+
+def _different(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    both, inverse = np.unique(a.astype(np.uint64) << np.uint64(32) | b.astype(np.uint64), return_inverse=True)
+    return (both >> np.uint64(32)).astype(np.int64), (both & np.uint64(0xFFFFFFFF)).astype(np.int64), inverse
 
 
 def _shards(keys: np.ndarray, shards: int) -> np.ndarray:
     return ((keys * _MIX) >> np.uint64(33)).astype(np.int64) % shards
 
 
-def _pair_shards(contexts: np.ndarray, words: np.ndarray, frequent: np.ndarray, shards: int) -> np.ndarray:
-    """By context; a frequent context's words are spread over as many shards as its count fills."""
-    at = np.minimum(np.searchsorted(frequent[:, 0], contexts), max(len(frequent) - 1, 0))
+def _ways(words: np.ndarray, frequent: np.ndarray) -> np.ndarray:
+    """Over how many shards what follows a word is spread: as many as its count fills."""
     if not len(frequent):
-        return _shards(contexts, shards)
-    ways = np.where(frequent[at, 0] == contexts, frequent[at, 1] // np.uint64(SHARD_KEYS) + np.uint64(1), np.uint64(1))
-    return _shards(contexts + ((words * _MIX) >> np.uint64(40)) % ways, shards)
+        return np.ones(len(words), np.uint64)
+    at = np.minimum(np.searchsorted(frequent[:, 0], words), len(frequent) - 1)
+    return np.where(frequent[at, 0] == words, frequent[at, 1] // np.uint64(SHARD_KEYS) + np.uint64(1), np.uint64(1))
 
 
 def _by_shard(shard: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
@@ -212,70 +246,68 @@ def _count_words(asked: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=["block", "shard", "answer", "tokens", "words", "frequent"])
 
 
-def _pair_questions(shards: int, frequent: np.ndarray):
+def _gram_questions(shards: int, frequent: np.ndarray):
+    """Shards of triples are numbered after those of pairs."""
+
     def ask(batches):
         for batch in batches:
             for row in batch.itertuples():
-                b = _Block(row)
-                context, word, inverse = b.pairs()
-                counts = np.bincount(inverse[b.learn], minlength=len(word)).astype(np.uint32)
-                found = []
-                for s, at in _by_shard(_pair_shards(b.words[context], b.words[word], frequent, shards)):
-                    starts, runs = _runs(context[at])
-                    words = (b.words[word[at]] >> np.uint64(32)).astype(np.uint32)
-                    contexts = b.words[context[at[starts]]]
-                    found.append((s, row.block, contexts.tobytes(), _packed(runs.astype(np.uint32)), words.tobytes(), _packed(counts[at])))
+                b, found = _Block(row), []
+                for level, g in enumerate(b.grams(frequent)):
+                    counts = np.bincount(g.of[g.learn], minlength=len(g.word)).astype(np.uint32)
+                    for s, at in _by_shard(g.shards(b.words, shards)):
+                        starts, runs = _runs(g.context[at])
+                        words = (b.words[g.word[at]] >> np.uint64(32)).astype(np.uint32)
+                        contexts = _packed(g.key[at[starts]] >> np.uint64(_CUT))
+                        found.append((level * shards + s, row.block, contexts, _packed(runs.astype(np.uint32)), words.tobytes(), _packed(counts[at])))
                 yield pd.DataFrame(found, columns=["shard", "block", "contexts", "runs", "words", "counts"])
 
     return ask
 
 
-def _answer_pairs(frequent: np.ndarray):
-    def answer(asked: pd.DataFrame) -> pd.DataFrame:
-        contexts, words = (np.frombuffer(b"".join(asked[name]), kind) for name, kind in (("contexts", np.uint64), ("words", np.uint32)))
-        contexts, (runs, counts) = contexts >> np.uint64(2), (np.concatenate([_unpacked(x) for x in asked[name]]) for name in ("runs", "counts"))
-        learned = np.flatnonzero(counts)
-        context, word = np.repeat(contexts, runs)[learned], words[learned]
-        order = np.lexsort((word, context))
-        context, word, n = context[order], word[order], counts[learned][order].astype(np.int64)
-        first = np.flatnonzero(np.concatenate([[True], (context[1:] != context[:-1]) | (word[1:] != word[:-1])])[: len(word)])
-        context, word, n = context[first], word[first], np.add.reduceat(n, first) if len(first) else n[:0]
-        starts, sizes = _runs(context)
-        totals = np.add.reduceat(n, starts) if len(starts) else n[:0]
-        if len(frequent) and len(starts):  # their other pairs are in other shards
-            known = frequent[:, 0] >> np.uint64(2)
-            at = np.minimum(np.searchsorted(known, context[starts]), len(known) - 1)
-            totals = np.where(known[at] == context[starts], frequent[at, 1].astype(np.int64), totals)
-        trie = PairTrie(context, word, PAIR_SHARE * n / np.repeat(totals, sizes))
-        out = [
-            (block, int(asked["shard"].iloc[0]), trie.find(np.frombuffer(c, np.uint64) >> np.uint64(2), _unpacked(r), np.frombuffer(w, np.uint32)).tobytes())
-            for block, c, r, w in zip(asked["block"], asked["contexts"], asked["runs"], asked["words"])
-        ]
-        return pd.DataFrame(out, columns=["block", "shard", "answer"])
-
-    return answer
-
-
-def _scores(word_shards: int, pair_shards: int, frequent: np.ndarray, train_tokens: int, vocabulary: int):
+def _answer_grams(asked: pd.DataFrame) -> pd.DataFrame:
+    words = np.frombuffer(b"".join(asked["words"]), np.uint32)
+    contexts = np.concatenate([_unpacked(x, np.uint64) for x in asked["contexts"]])
+    runs, counts = (np.concatenate([_unpacked(x) for x in asked[name]]) for name in ("runs", "counts"))
+    learned = np.flatnonzero(counts)
+    context, word = np.repeat(contexts, runs)[learned], words[learned]
+    order = np.lexsort((word, context))
+    context, word, n = context[order], word[order], counts[learned][order].astype(np.int64)
+    first = np.flatnonzero(np.concatenate([[True], (context[1:] != context[:-1]) | (word[1:] != word[:-1])])[: len(word)])
+    trie = PairTrie(context[first], word[first], np.add.reduceat(n, first) if len(first) else n[:0])
+    out = [
+        (block, int(asked["shard"].iloc[0]), _packed(trie.find(_unpacked(c, np.uint64), _unpacked(r), np.frombuffer(w, np.uint32))))
+        for block, c, r, w in zip(asked["block"], asked["contexts"], asked["runs"], asked["words"])
+    ]
+    return pd.DataFrame(out, columns=["block", "shard", "answer"])
+
+
+def _scores(word_shards: int, shards: int, frequent: np.ndarray, train_tokens: int, vocabulary: int):
     def finish(blocks: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
         row = next(blocks.itertuples())
         b = _Block(row)
-        context, word, inverse = b.pairs()
+        pairs, triples = b.grams(frequent)
         answer = {(r.of, r.shard): r.answer for r in answers.itertuples()}
-        counts, codes = np.zeros(len(b.words), np.uint64), np.zeros(len(word), np.uint8)
+        counts = np.zeros(len(b.words), np.uint64)
         for s, at in _by_shard(_shards(b.words, word_shards)):
             counts[at] = _unpacked(answer["words", s], np.uint64)
-        for s, at in _by_shard(_pair_shards(b.words[context], b.words[word], frequent, pair_shards)):
-            codes[at] = np.frombuffer(answer["pairs", s], np.uint8)
+        seen = []
+        for level, g in enumerate((pairs, triples)):
+            codes = np.zeros(len(g.word), np.uint8)
+            for s, at in _by_shard(g.shards(b.words, shards)):
+                codes[at] = _unpacked(answer["grams", level * shards + s], np.uint8)
+            seen.append(count_of(codes))
         n = counts.astype(np.float64)
         alone = (n + 0.5) / (train_tokens + 0.5 * (vocabulary + 1))
-        paired = np.log10(chance(codes) + np.where(n[context] > 0, 1 - PAIR_SHARE, 1) * alone[word])
+        after_one = (np.minimum(seen[0], n[pairs.context]) + MASS * alone[pairs.word]) / (n[pairs.context] + MASS)
+        context = seen[0][pairs.before]
+        after_two = (np.minimum(seen[1][triples.of], context) + MASS * after_one[pairs.of]) / (context + MASS)
         ends = np.cumsum(b.sizes)
         total = lambda values: np.diff(np.concatenate([[0], np.cumsum(values)])[ends], prepend=0)
         exact = np.array([x.sum() for x in np.split(np.log10(alone)[b.token], ends[:-1])])
         return pd.DataFrame({
             "id": row.ids, "number": row.numbers, "n_tokens": b.sizes, "n_known": total((counts > 0)[b.token]),
-            "base_score": exact, "score": np.minimum(total(paired[inverse]), 0.0),
+            "base_score": exact, "score": np.minimum(total(np.log10(after_two)), 0.0),
         })
 
     return finish

@@ -1,9 +1,9 @@
-"""A compact trie of word pairs in memory-mapped levels.
+"""A compact trie of contexts and the words after them in memory-mapped levels.
 
 All numbers are Elias-Fano sequences: the low bits of a rising sequence side by
 side, the high bits in unary. The first level holds context ids, pointers lead
 to each context's children, and the second level holds the children's word ids
-relative to their context, each with a probability in one byte.
+relative to their context, each with a count in one byte.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ import tempfile
 
 import numpy as np
 
-#: Steps of the quantised probabilities for each halving; 255 steps reach down to about 2**-32.
+#: Steps of the quantised counts for each doubling; 255 steps reach up to about 2**32.
 STEPS = 8
 
 _BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little")
@@ -86,18 +86,18 @@ class EliasFano:
 
 
 class PairTrie:
-    """Probabilities of pairs, which come sorted by context and word and without repeats."""
+    """Counts of pairs of a context and a word, which come sorted by context and word and without repeats."""
 
-    def __init__(self, contexts: np.ndarray, words: np.ndarray, chances: np.ndarray) -> None:
+    def __init__(self, contexts: np.ndarray, words: np.ndarray, counts: np.ndarray) -> None:
         starts = np.flatnonzero(np.concatenate([[True], contexts[1:] != contexts[:-1]])) if len(contexts) else np.zeros(0, np.int64)
         self.contexts = EliasFano(contexts[starts])
         self.pointers = EliasFano(np.append(starts, len(contexts)))
         rank = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(contexts))))
         self.words = EliasFano(rank.astype(np.uint64) << np.uint64(32) | words.astype(np.uint64))
-        self.codes = _mapped(np.clip(np.rint(-np.log2(chances) * STEPS) + 1, 1, 255).astype(np.uint8))
+        self.codes = _mapped(np.clip(np.rint(np.log2(counts) * STEPS) + 1, 1, 255).astype(np.uint8))
 
     def find(self, contexts: np.ndarray, sizes: np.ndarray, words: np.ndarray) -> np.ndarray:
-        """The probability code of each pair, 0 for an unknown one. ``sizes``: how many words follow each context."""
+        """The count's code of each pair, 0 for an unknown one. ``sizes``: how many words follow each context."""
         codes = np.zeros(len(words), np.uint8)
         if not self.contexts.n:
             return codes
@@ -113,6 +113,6 @@ class PairTrie:
         return codes
 
 
-def chance(codes: np.ndarray) -> np.ndarray:
-    """Probabilities of codes; that of an unknown pair is 0."""
-    return np.where(codes > 0, 2.0 ** (-(codes.astype(np.float64) - 1) / STEPS), 0.0)
+def count_of(codes: np.ndarray) -> np.ndarray:
+    """Counts of codes; that of an unknown pair is 0."""
+    return np.where(codes > 0, 2.0 ** ((codes.astype(np.float64) - 1) / STEPS), 0.0)
