@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from treeframe.llm import byte_bpe, decontaminate, language_id, line_spread, main_text, ngram_lm, passage_dedup, quality_rules, secret_scan, simhash
+from treeframe.llm import byte_bpe, decontaminate, language_id, line_spread, main_text, ngram_lm, passage_dedup, quality_rules, secret_scan, simhash, top_k_search
 from treeframe.session import read_table
 
 
@@ -100,3 +100,8 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
     found = ngram_lm.score(read_table(spark, tables_dir, "documents"), ~held_out)
     return found.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten vectors closest to each vector whose id is divisible by 100: query_id, rank, vec_id, score."""
+    return top_k_search.nearest(read_table(spark, tables_dir, "embeddings"), F.col("id") % 100 == 0)
