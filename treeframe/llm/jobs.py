@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from treeframe.llm import byte_bpe, decontaminate, language_id, line_spread, main_text, ngram_lm, passage_dedup, quality_rules, secret_scan, simhash, top_k_search
+from treeframe.llm import byte_bpe, decontaminate, language_id, line_spread, main_text, ngram_lm, passage_dedup, quality_rules, secret_scan, simhash, token_alignment, top_k_search
 from treeframe.session import read_table
 
 
@@ -105,3 +105,10 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten vectors closest to each vector whose id is divisible by 100: query_id, rank, vec_id, score."""
     return top_k_search.nearest(read_table(spark, tables_dir, "embeddings"), F.col("id") % 100 == 0)
+
+
+def token_alignments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How two tokenizers' tokens line up in each document: doc_id, the counts of ``align``, groups_sha256."""
+    found = token_alignment.align(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return found.withColumn("groups_sha256", digest).drop("groups")
