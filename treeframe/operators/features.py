@@ -52,7 +52,7 @@ def review_features(lines: DataFrame, keep: tuple[str, ...] = (), header: str =
     recs = L.records(lines, header)
     cols = [*L.LINE_KEY, L.field("review_id").alias("review_id")]
     cols += [L.field(k).alias(k) for k in extra if k != "review_id"]
-    cols += [L.field(f).alias(f) for f in L.CLASSIFIER_FIELDS]
+    cols += [L.field(f).alias(f) for f in L.CLASSIFIER_FIELDS if f not in extra]
     raw = recs.select(*cols)
     passthrough = (*L.LINE_KEY, "review_id", *[k for k in extra if k != "review_id"])
     return features_from_fields(raw, keep=passthrough)
