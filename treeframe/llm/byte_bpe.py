@@ -26,8 +26,9 @@ from pyspark.sql import functions as F
 #: How the published rank files cut a text into words.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: Characters, or tokens, that are handled at once.
+#: Characters that are encoded, and tokens that are decoded, at once.
 BLOCK = 1_000_000
+DECODED = 250_000
 #: Different stretches of text that a task remembers before it starts afresh.
 REMEMBERED = 600_000
 #: Bytes from which a word's equal pairs are contracted together.
@@ -150,7 +151,7 @@ def decode(ids: str | Column, ranks: bytes) -> Column:
             vocabulary = _vocabulary(ranks)
             _table(db, "vocabulary", token=list(vocabulary.values()), bytes=[b.decode("latin-1") for b in vocabulary])
             for batch in batches:
-                for part in _slices(batch, pc.list_value_length(batch)):
+                for part in _slices(batch, pc.list_value_length(batch), DECODED):
                     yield _decode(db, part)
 
     return decoded(ids)
@@ -160,9 +161,9 @@ def _vocabulary(ranks: bytes) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines()) if token}
 
 
-def _slices(rows: pa.Array, sizes: pa.Array) -> Iterator[pa.Array]:
-    """The rows in parts of about ``BLOCK`` in size, so that what is made of a part stays small."""
-    part = np.cumsum(sizes.fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64) // BLOCK
+def _slices(rows: pa.Array, sizes: pa.Array, most: int = BLOCK) -> Iterator[pa.Array]:
+    """The rows in parts of about ``most`` in size, so that what is made of a part stays small."""
+    part = np.cumsum(sizes.fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64) // most
     edges = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(rows)]
     return (rows.slice(a, b - a) for a, b in zip(edges, edges[1:]))
 
@@ -221,13 +222,13 @@ class _Encoder:
         self.forget()
 
     def forget(self) -> None:
-        self.words, self.stretches = _Encodings(), _Encodings()
+        self.known = _Encodings()
 
     def encode(self, texts: pa.Array) -> pa.Array:
         counts, parts = np.zeros(len(texts), np.int64), []
         for owners, sizes, stretches in _blocks(texts):
             self._learn(stretches)
-            n, tokens = self.stretches.of(stretches)
+            n, tokens = self.known.of(stretches)
             ends = np.concatenate([[0], np.cumsum(n)])[np.cumsum(sizes)]
             np.add.at(counts, owners, np.diff(ends, prepend=0))
             parts.append(tokens)
@@ -235,23 +236,25 @@ class _Encoder:
         return pa.ListArray.from_arrays(offsets, np.concatenate([np.zeros(0, np.int32), *parts]))
 
     def _learn(self, stretches: list[str]) -> None:
-        if len(self.stretches.number) > REMEMBERED:
+        if len(self.known.number) > REMEMBERED:
             self.forget()
-        new = list(set(stretches) - self.stretches.number.keys())
+        new = list(set(stretches) - self.known.number.keys())
         if not new:
             return
         cut = [self.split.findall(s[1:] if s[0] == " " else " " + s) for s in new]
-        words = [w for ws in cut for w in ws]
-        new_words = list(set(words) - self.words.number.keys())
-        coded = [w.encode() for w in new_words]
+        # A stretch of one word has that word's name, so it is encoded and kept once.
+        cut = [[s] if len(ws) == 1 else [_name(w) for w in ws] for s, ws in zip(new, cut)]
+        words = list({w for ws in cut for w in ws} - self.known.number.keys())
+        coded = [(w[1:] if w[0] == " " else " " + w).encode() for w in words]
         for long in (False, True):
             own = [k for k, w in enumerate(coded) if (len(w) >= LONG_WORD) == long]
             if own:
                 sizes, tokens = self._contract([coded[k] for k in own], ENCODE_LONG_SQL if long else ENCODE_SQL)
-                self.words.add([new_words[k] for k in own], sizes, tokens)
-        n, tokens = self.words.of(words)
-        ends = np.concatenate([[0], np.cumsum(n)])[np.cumsum(list(map(len, cut)))]
-        self.stretches.add(new, np.diff(ends, prepend=0), tokens)
+                self.known.add([words[k] for k in own], sizes, tokens)
+        joined = [k for k, ws in enumerate(cut) if len(ws) > 1]
+        n, tokens = self.known.of([w for k in joined for w in cut[k]])
+        ends = np.concatenate([[0], np.cumsum(n)])[np.cumsum([len(cut[k]) for k in joined], dtype=np.int64)]
+        self.known.add([new[k] for k in joined], np.diff(ends, prepend=0), tokens)
 
     def _contract(self, words: list[bytes], query: str) -> tuple[np.ndarray, np.ndarray]:
         sizes = np.fromiter(map(len, words), np.int64, len(words))
@@ -285,10 +288,14 @@ def _blocks(texts: pa.Array) -> Iterator[tuple[list[int], list[int], list[str]]]
         yield owners, sizes, stretches
 
 
+def _name(stretch: str) -> str:
+    """What a stretch of text is remembered by: one space before it is left out, or added if it has none."""
+    return stretch[1:] if len(stretch) > 1 and stretch[0] == " " and stretch[1] != " " else " " + stretch
+
+
 def _stretches(text: str) -> list[str]:
     if any(space + " " in text for space in _SPACES) or text[0] == " " or text[-1] == " ":
-        found = _STRETCHES.findall(text)
-        return [s[1:] if len(s) > 1 and s[0] == " " and s[1] != " " else " " + s for s in found]
+        return [_name(s) for s in _STRETCHES.findall(text)]
     found = text.split(" ")
     found[0] = " " + found[0]
     return found
@@ -299,9 +306,9 @@ def _decode(db: duckdb.DuckDBPyConnection, batch: pa.Array) -> pa.Array:
     sizes = np.where(batch.is_valid().to_numpy(zero_copy_only=False), sizes, 0)
     tokens, owner = batch.flatten(), np.repeat(np.arange(len(batch)), sizes)
     texts: list[list[bytes]] = [[] for _ in range(len(batch))]
-    for k in range(0, len(tokens), BLOCK):
-        part = tokens[k : k + BLOCK]
-        _table(db, "tokens", text_no=owner[k : k + BLOCK], place=np.arange(len(part)), token=part)
+    for k in range(0, len(tokens), DECODED):
+        part = tokens[k : k + DECODED]
+        _table(db, "tokens", text_no=owner[k : k + DECODED], place=np.arange(len(part)), token=part)
         for number, text in db.execute(DECODE_SQL).fetchall():
             texts[number].append(text.encode("latin-1"))
     return pa.array(map(b"".join, texts), pa.binary(), size=len(texts))
