@@ -18,20 +18,20 @@ from pyspark.sql import functions as F
 
 #: Elements without an end tag.
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-#: Elements that never hold main text.
+#: Elements that never hold main text. (A form may: some pages lie in one as a whole.)
 DROPPED = set(
-    "aside audio button canvas dialog embed fieldset footer form head iframe input label link math menu meta nav noscript "
+    "annotation aside audio button canvas dialog embed fieldset footer head iframe input label link menu meta nav noscript "
     "object script select style svg template textarea title video".split()
 )
 #: Elements that begin a new block of text.
 BLOCKS = set(
-    "address article blockquote body caption center dd details div dl dt figcaption figure h1 h2 h3 h4 h5 h6 header hr html li "
+    "address article blockquote body caption center dd details div dl dt figcaption figure form h1 h2 h3 h4 h5 h6 header hr html li "
     "main ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
 #: Elements that points are given for.
 PARAGRAPHS = set("blockquote dd li p pre td".split())
 #: An open paragraph ends before these.
-_ENDS_P = BLOCKS - {"body", "caption", "html", "tbody", "td", "tfoot", "th", "thead", "tr"} | {"form", "nav", "aside", "footer"}
+_ENDS_P = BLOCKS - {"body", "caption", "html", "tbody", "td", "tfoot", "th", "thead", "tr"} | {"nav", "aside", "footer"}
 #: An open element of the kind ends before another of its group, inside the nearest of the containers.
 _ENDS_LIKE = {
     "li": ({"li"}, {"ul", "ol", "menu"}),
@@ -51,15 +51,23 @@ ASIDE_WORDS = re.compile(
 )
 #: ... and words that mark an article, which weigh more.
 ARTICLE_WORDS = re.compile(r"(?:^|[\s_-])(?:article|body|content|entry|hentry|main|page|post|story|text)(?:$|[\s_-])", re.IGNORECASE)
+#: Words that mark readers' comments, but not those that say whether a page takes any.
+COMMENT_WORDS = re.compile(
+    r"(?:^|[\s_-])(?:comments?|replies|respond|disqus)(?![_-](?:open|closed|on|off|enabled|disabled))(?:$|[\s_-])", re.IGNORECASE
+)
+#: Elements that a name alone doesn't take out of an article ...
+_TEXT = set("article main p h1 h2 h3 h4 h5 h6".split())
+#: ... and those that it does if they are mostly links.
+_LISTS = set("blockquote dl figure ol pre table ul".split())
 
 
 class Node:
-    __slots__ = ("tag", "parent", "children", "points", "chars", "link_chars", "favoured")
+    __slots__ = ("tag", "parent", "children", "points", "chars", "link_chars", "favoured", "doubtful")
 
     def __init__(self, tag: str, parent: Node | None, favoured: bool = False) -> None:
         self.tag, self.parent, self.favoured = tag, parent, favoured
         self.children: list[Node | str] = []
-        self.points, self.chars, self.link_chars = 0.0, 0, 0
+        self.points, self.chars, self.link_chars, self.doubtful = 0.0, 0, 0, tag == "form"
 
 
 class _Tree(HTMLParser):
@@ -84,14 +92,19 @@ class _Tree(HTMLParser):
         names = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
         favoured = tag in ("article", "main") or bool(ARTICLE_WORDS.search(names))
         hidden = any(k == "hidden" or k == "aria-hidden" and v == "true" or k == "style" and re.search(r"display\s*:\s*none", v or "") for k, v in attrs)
-        aside = tag not in ("article", "main", "p") and ASIDE_WORDS.search(names) and not favoured
+        within = self._inside_article()
+        aside = tag not in _TEXT and ASIDE_WORDS.search(names) and not favoured
+        comments = COMMENT_WORDS.search(names) and (within or tag not in _TEXT)
+        # Lists and the like in an article are judged by their links once they are read.
+        doubtful = within and aside and not comments and tag in _LISTS
         # A header inside an article holds its title; any other is the page's.
-        heads_page = tag == "header" and not self._inside_article()
-        if tag in DROPPED or hidden or aside or heads_page or _is_comments(names):
+        heads_page = tag == "header" and not within
+        if tag in DROPPED or hidden or aside and not doubtful or heads_page or comments:
             if tag not in VOID:
                 self.skipped.append(tag)
             return
         node = Node(tag, self.at, favoured)
+        node.doubtful = node.doubtful or bool(doubtful)
         self.at.children.append(node)
         if tag not in VOID:
             self.at = node
@@ -128,16 +141,15 @@ class _Tree(HTMLParser):
         return node is not None
 
 
-def _is_comments(names: str) -> bool:
-    return bool(re.search(r"(?:^|[\s_-])(?:comments?|replies|respond|disqus)(?:$|[\s_-])", names, re.IGNORECASE))
-
-
 def main_text(html: str | None) -> str:
     """The main text of one page: blocks in page order, joined by a space; empty if there is none."""
     tree = _Tree()
     tree.feed(html or "")
     tree.close()
     nodes = _in_order(tree.root)
+    if any(n.doubtful for n in nodes):
+        _settle(nodes)
+        nodes = _in_order(tree.root)
     _score(nodes)
     best = max(nodes, key=_worth)
     if not best.chars:
@@ -154,6 +166,24 @@ def _in_order(root: Node) -> list[Node]:
     return out
 
 
+def _settle(nodes: list[Node]) -> None:
+    """Take out forms, unless an article or most of the page lies in them, and doubtful lists that are mostly links."""
+    chars, links, articles = {}, {}, {}
+    for node in reversed(nodes):
+        inner = [c for c in node.children if isinstance(c, Node)]
+        key = id(node)
+        chars[key] = sum(len(c.strip()) for c in node.children if isinstance(c, str)) + sum(chars[id(c)] for c in inner)
+        links[key] = chars[key] if node.tag == "a" else sum(links[id(c)] for c in inner)
+        articles[key] = node.tag in ("article", "main") or any(articles[id(c)] for c in inner)
+    whole = chars[id(nodes[0])]
+    for node in nodes:
+        if node.doubtful:
+            size = chars[id(node)]
+            keep = articles[id(node)] or 2 * size > whole if node.tag == "form" else 2 * links[id(node)] < size
+            if not keep:
+                node.parent.children.remove(node)
+
+
 def _score(nodes: list[Node]) -> None:
     """Sum up characters and link characters, and pass paragraphs' points to what is around them."""
     commas: dict[int, int] = {}
