@@ -12,13 +12,19 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Common words of English, German, French and Spanish; running text has some.
+#: Common words of English, German, French, Spanish, Portuguese, Italian, Dutch, Scandinavian languages, Finnish and
+#: Indonesian, in lower case; running text has some.
 STOP_WORDS = (
     "the of and to in a is that it for on with as was be by this are from or an at not "
     "der die das und von zu den mit sich des auf für ist im dem nicht ein eine als auch "
     "de la le et les en un une du est que qui dans pour pas par sur au "
-    "el los las y se por con para una su es al lo como del no"
+    "el los las y se por con para una su es al lo como del no "
+    "o os e um uma não em do da il di che è per non sono alla "
+    "het een van dat op te zijn och att som på af til det ja on ei että se yang dan di untuk dengan"
 ).split()
+#: Letters that none of these languages has. A text with more than a few of them is in another language.
+OTHER_LETTERS = r"[\p{L}&&[^a-zA-ZªºßàáâãäåæçèéêëìíîïñòóôõöøùúûüÿœÀÁÂÃÄÅÆÇÈÉÊËÌÍÎÏÑÒÓÔÕÖØÙÚÛÜŸŒ]]+"
+FEW_LETTERS = 0.01
 
 #: Measure, and the lowest and the highest value that a kept document may have (None: no limit).
 THRESHOLDS = [
@@ -42,7 +48,9 @@ def quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", thr
     Words end at ASCII white space. ``n_dup_lines`` counts lines with a word that
     equal an earlier line, ``n_repeat_words`` the words in a run of three that the
     text has at least twice. ``passed`` is false if any measure is outside its
-    limits; a ratio without anything to divide by counts as zero. A NULL text has
+    limits; a ratio without anything to divide by counts as zero. ``stop_word_ratio`` is
+    NULL, and its limit isn't applied, for texts in languages whose common words aren't listed.
+    An empty table gives an empty one. A NULL text has
     no words. Repeated rows are all returned; other columns are not read.
     """
     counts = _counts(docs.select(F.col(f"`{id_col}`").alias("id"), F.coalesce(f"`{text_col}`", F.lit("")).alias("text")))
@@ -50,7 +58,7 @@ def quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", thr
     ratios = {
         "mean_word_chars": ratio("word_chars", "n_words"),
         "symbol_ratio": ratio("n_symbols", "word_chars"),
-        "stop_word_ratio": ratio("n_stop_words", "n_words"),
+        "stop_word_ratio": F.when(ratio("n_other_letters", "word_chars") <= FEW_LETTERS, ratio("n_stop_words", "n_words")),
         "dup_line_ratio": ratio("n_dup_lines", "n_lines"),
         "repeat_word_ratio": ratio("n_repeat_words", "n_words"),
         "upper_ratio": ratio("n_upper", "word_chars"),
@@ -58,7 +66,7 @@ def quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", thr
     measured = {c: F.col(c) for c in counts.columns if c != "id"} | ratios
     within = [measured[name] >= low for name, low, _ in thresholds if low is not None]
     within += [measured[name] <= high for name, _, high in thresholds if high is not None]
-    passed = reduce(Column.__and__, within, F.lit(True))
+    passed = reduce(Column.__and__, (F.coalesce(w, F.lit(True)) for w in within), F.lit(True))
     return counts.select(F.col("id").alias(id_col), *(c.alias(name) for name, c in measured.items()), passed.alias("passed"))
 
 
@@ -76,9 +84,10 @@ def _counts(docs: DataFrame) -> DataFrame:
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
         (F.size(F.split("text", "[#*$%&|<>]", -1)) - 1).cast("long").alias("n_symbols"),
         (F.length("text") - F.length(F.regexp_replace("text", "[A-Z]+", ""))).cast("long").alias("n_upper"),
+        (F.length("text") - F.length(F.regexp_replace("text", OTHER_LETTERS, ""))).cast("long").alias("n_other_letters"),
         F.size("lines").cast("long").alias("n_lines"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
-        F.size(F.filter("words", lambda w: w.isin(STOP_WORDS))).cast("long").alias("n_stop_words"),
+        F.size(F.filter("words", lambda w: F.lower(w).isin(STOP_WORDS))).cast("long").alias("n_stop_words"),
         F.transform(
             F.slice(F.arrays_zip(F.col("words").alias("a"), F.slice("words", 2, _TO_END).alias("b"), F.slice("words", 3, _TO_END).alias("c")), 1, F.greatest(F.size("words") - 2, F.lit(0))),
             lambda w: F.xxhash64(w["a"], w["b"], w["c"]),
