@@ -284,3 +284,34 @@ def test_surrogates_change_only_rows_without_a_branch(spark, data_root):
     assert found.count() == plain.count()
     assert same.exceptAll(plain).count() == 0
     assert found.where(F.col("prediction").isNull()).count() < plain.where(F.col("prediction").isNull()).count()
+
+
+def percent(rows):
+    """Rows, rows predicted right and their share, of (prediction, label) pairs."""
+    right = sum(p is y for p, y in rows)
+    return len(rows), right, pytest.approx(100 * right / len(rows))
+
+
+def test_evaluation_jobs_equal_plain_python(spark, tables, records, fitted, held_out):
+    scored = [(r["way"][-1]["prediction"], r["helpful"]) for r in held_out]
+    matrix = {(r["helpful"], r["prediction"]): r["n_rows"] for r in trees.confusion_matrix(spark, tables).collect()}
+    assert matrix == Counter((y, p) for p, y in scored)
+
+    by_place = {}
+    for r, pair in zip(held_out, scored):
+        by_place.setdefault(r["marketplace"], []).append(pair)
+    got = {r[0]: tuple(r)[1:] for r in trees.accuracy_by_marketplace(spark, tables).collect()}
+    assert got == {place: percent(pairs) for place, pairs in by_place.items()}
+
+    train = [r for r in records if r["is_train"]]
+    majority = 2 * sum(r["helpful"] for r in train) >= len(train)
+    assert tuple(trees.majority_baseline_accuracy(spark, tables).first()) == (majority, *percent([(majority, y) for _, y in scored]))
+
+    ends = {}
+    for r in train:
+        key = tuple(r[f] for f in FEATURES)
+        if key not in ends:
+            ends[key] = walk(fitted, r)[-1]["prediction"]
+    own = [(ends[tuple(r[f] for f in FEATURES)], r["helpful"]) for r in train]
+    got = {r[0]: tuple(r)[1:] for r in trees.train_vs_test_accuracy(spark, tables).collect()}
+    assert got == {"train": percent(own), "test": percent(scored)}
