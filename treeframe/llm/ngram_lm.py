@@ -3,7 +3,9 @@
 The corpus is turned into blocks: some millions of tokens as numbers, with the
 block's own word list. Blocks ask shards: each shard holds a range of words,
 pairs or triples, adds up the counts of all blocks, and answers each block's list.
-A shard of pairs or triples keeps its part of the model as a compact trie. So the model is as
+A shard of pairs or triples keeps its part of the model as a compact trie. Questions
+name frequent words by number, which takes few bits and tells them apart for certain;
+rarer words go by 32 bits of their hash, and contexts with such words by 40 bits. So the model is as
 large as the corpus makes it, and no task, nor the driver, holds all of it.
 
 The model gives word w after u and v the chance (c(uvw) + M * P(w|v)) / (c(uv) + M),
@@ -37,6 +39,8 @@ BLOCK_TOKENS = 1_000_000
 SHARD_KEYS = 1_000_000
 #: Weight of the chance after a shorter context, in counts of the longer one.
 MASS = 10.0
+#: The most frequent words, about, that questions name by number instead of by hash. A number has 16 bits.
+NUMBERED = 65_536
 #: Bytes of a text that are cut into words at once.
 _PART = 4_000_000
 
@@ -66,20 +70,23 @@ def score(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col: str
 
     word_shards = int((n_words or 0) // SHARD_KEYS) + 1
     asked = blocks.select("block", "sizes", "learns", "tokens", "words").mapInPandas(_word_questions(word_shards), _QUESTIONS)
-    words = write_table(asked.groupBy("shard").applyInPandas(_count_words, "block long, shard int, answer binary, tokens long, words long, frequent binary"), "word-counts")
+    words = write_table(asked.groupBy("shard").applyInPandas(_word_counts(NUMBERED // word_shards + 1), "block long, shard int, answer binary, tokens long, words long, frequent binary, common binary"), "word-counts")
     totals = words.where("block < 0")
-    # Few rows: one per shard, with the words that alone fill a shard of pairs.
+    # Few rows: one per shard, with the words that alone fill a shard of pairs, and its share of the numbered words.
     seen = totals.collect()
     train_tokens, vocabulary = sum(r["tokens"] for r in seen), sum(r["words"] for r in seen)
-    frequent = np.concatenate([np.zeros((0, 2), np.uint64), *(np.frombuffer(r["frequent"], np.uint64).reshape(-1, 2) for r in seen)])
+    frequent, common = (
+        np.concatenate([np.zeros((0, 2), np.uint64), *(np.frombuffer(r[name], np.uint64).reshape(-1, 2) for r in seen)]) for name in ("frequent", "common")
+    )
     frequent = frequent[np.argsort(frequent[:, 0])]
+    numbered = common[np.lexsort((common[:, 0], ~common[:, 1]))][:NUMBERED, 0]
 
     shards = int((n_tokens or 0) // SHARD_KEYS) + 1
-    asked = blocks.select("block", "sizes", "learns", "tokens", "words").mapInPandas(_gram_questions(shards, frequent), _QUESTIONS)
+    asked = blocks.select("block", "sizes", "learns", "tokens", "words").mapInPandas(_gram_questions(shards, frequent, numbered), _QUESTIONS)
     grams = asked.groupBy("shard").applyInPandas(_answer_grams, "block long, shard int, answer binary")
     answers = words.where("block >= 0").select("block", F.lit("words").alias("of"), "shard", "answer").unionByName(grams.withColumn("of", F.lit("grams")))
 
-    finish = _scores(word_shards, shards, frequent, train_tokens, vocabulary)
+    finish = _scores(word_shards, shards, frequent, numbered, train_tokens, vocabulary)
     schema = f"id {kind}, number long, n_tokens long, n_known long, base_score double, score double"
     parts = blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInPandas(finish, schema)
     sums = parts.groupBy("number").agg(F.first("id").alias(id_col), *(F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base_score", "score")))
@@ -160,6 +167,16 @@ class _Block:
         self.token = self.tokens[self.at]
         self.learn = np.repeat(np.asarray(row.learns, bool), self.sizes)
 
+    def sort(self, numbered: np.ndarray) -> np.ndarray:
+        """Put the word list in the order of the words' names, so that lists of grams compress well; return where each word was."""
+        names, known = _names(self.words, numbered)
+        order = np.argsort(names, kind="stable")
+        place = np.empty(len(order), np.uint32)
+        place[order] = np.arange(len(order), dtype=np.uint32)
+        self.words, self.names, self.known = self.words[order], names[order], known[order]
+        self.tokens, self.token = place[self.tokens], place[self.token]
+        return order
+
     def grams(self, frequent: np.ndarray) -> tuple[_Grams, _Grams]:
         """Different pairs (those of all neighbours, since they are contexts too) and triples."""
         ways = _ways(self.words, frequent)
@@ -232,8 +249,12 @@ def _word_questions(shards: int):
     return ask
 
 
-def _count_words(asked: pd.DataFrame) -> pd.DataFrame:
-    """Each block's words with their counts over all blocks; and a row (block -1) with totals and frequent words."""
+def _word_counts(most: int):
+    """Each block's words with their counts over all blocks; and a row (block -1) with totals, frequent words and the ``most`` most frequent."""
+    return lambda asked: _count_words(asked, most)
+
+
+def _count_words(asked: pd.DataFrame, most: int) -> pd.DataFrame:
     sizes = asked["words"].map(len).to_numpy() // 8
     words, counts = np.frombuffer(b"".join(asked["words"]), np.uint64), np.concatenate([_unpacked(c) for c in asked["counts"]])
     distinct, inverse = np.unique(words, return_inverse=True)
@@ -241,34 +262,50 @@ def _count_words(asked: pd.DataFrame) -> pd.DataFrame:
     answers = np.split(total[inverse], np.cumsum(sizes)[:-1])
     often = total >= SHARD_KEYS
     shard = int(asked["shard"].iloc[0])
-    rows = [(block, shard, _packed(a), 0, 0, b"") for block, a in zip(asked["block"], answers)]
-    rows.append((-1, shard, b"", int(total.sum()), int((total > 0).sum()), np.stack([distinct[often], total[often]], 1).tobytes()))
-    return pd.DataFrame(rows, columns=["block", "shard", "answer", "tokens", "words", "frequent"])
+    top = np.argsort(~total, kind="stable")[:most]
+    listed = [np.stack([distinct[at], total[at]], 1).tobytes() for at in (often, top)]
+    rows = [(block, shard, _packed(a), 0, 0, b"", b"") for block, a in zip(asked["block"], answers)]
+    rows.append((-1, shard, b"", int(total.sum()), int((total > 0).sum()), *listed))
+    return pd.DataFrame(rows, columns=["block", "shard", "answer", "tokens", "words", "frequent", "common"])
+
 
+def _names(words: np.ndarray, numbered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each word's number, or 32 bits of its hash if it has none; and whether it has one."""
+    order = np.argsort(numbered)
+    at = np.searchsorted(numbered, words, sorter=order)
+    number = order[np.minimum(at, len(order) - 1)] if len(order) else np.zeros(len(words), np.int64)
+    known = numbered[number] == words if len(order) else np.zeros(len(words), bool)
+    return np.where(known, number.astype(np.uint64), np.maximum(words >> np.uint64(32), np.uint64(NUMBERED))), known
 
-def _gram_questions(shards: int, frequent: np.ndarray):
+
+def _gram_questions(shards: int, frequent: np.ndarray, numbered: np.ndarray):
     """Shards of triples are numbered after those of pairs."""
 
     def ask(batches):
         for batch in batches:
             for row in batch.itertuples():
                 b, found = _Block(row), []
-                for level, g in enumerate(b.grams(frequent)):
+                b.sort(numbered)
+                names, known = b.names, b.known
+                pairs, triples = b.grams(frequent)
+                u, v = (x[triples.context] for x in (pairs.context, pairs.word))
+                numbers = (names[pairs.context], known[pairs.context]), (names[u] << np.uint64(16) | names[v], known[u] & known[v])
+                for level, (g, (number, sure)) in enumerate(zip((pairs, triples), numbers)):
+                    contexts = np.where(sure, number, (g.key >> np.uint64(_CUT)) + np.uint64(1 << 40))
                     counts = np.bincount(g.of[g.learn], minlength=len(g.word)).astype(np.uint32)
                     for s, at in _by_shard(g.shards(b.words, shards)):
                         starts, runs = _runs(g.context[at])
-                        words = (b.words[g.word[at]] >> np.uint64(32)).astype(np.uint32)
-                        contexts = _packed(g.key[at[starts]] >> np.uint64(_CUT))
-                        found.append((level * shards + s, row.block, contexts, _packed(runs.astype(np.uint32)), words.tobytes(), _packed(counts[at])))
+                        words = names[g.word[at]].astype(np.uint32)
+                        parts = contexts[at[starts]], runs.astype(np.uint32), words, counts[at]
+                        found.append((level * shards + s, row.block, *map(_packed, parts)))
                 yield pd.DataFrame(found, columns=["shard", "block", "contexts", "runs", "words", "counts"])
 
     return ask
 
 
 def _answer_grams(asked: pd.DataFrame) -> pd.DataFrame:
-    words = np.frombuffer(b"".join(asked["words"]), np.uint32)
     contexts = np.concatenate([_unpacked(x, np.uint64) for x in asked["contexts"]])
-    runs, counts = (np.concatenate([_unpacked(x) for x in asked[name]]) for name in ("runs", "counts"))
+    runs, words, counts = (np.concatenate([_unpacked(x) for x in asked[name]]) for name in ("runs", "words", "counts"))
     learned = np.flatnonzero(counts)
     context, word = np.repeat(contexts, runs)[learned], words[learned]
     order = np.lexsort((word, context))
@@ -276,21 +313,22 @@ def _answer_grams(asked: pd.DataFrame) -> pd.DataFrame:
     first = np.flatnonzero(np.concatenate([[True], (context[1:] != context[:-1]) | (word[1:] != word[:-1])])[: len(word)])
     trie = PairTrie(context[first], word[first], np.add.reduceat(n, first) if len(first) else n[:0])
     out = [
-        (block, int(asked["shard"].iloc[0]), _packed(trie.find(_unpacked(c, np.uint64), _unpacked(r), np.frombuffer(w, np.uint32))))
+        (block, int(asked["shard"].iloc[0]), _packed(trie.find(_unpacked(c, np.uint64), _unpacked(r), _unpacked(w))))
         for block, c, r, w in zip(asked["block"], asked["contexts"], asked["runs"], asked["words"])
     ]
     return pd.DataFrame(out, columns=["block", "shard", "answer"])
 
 
-def _scores(word_shards: int, shards: int, frequent: np.ndarray, train_tokens: int, vocabulary: int):
+def _scores(word_shards: int, shards: int, frequent: np.ndarray, numbered: np.ndarray, train_tokens: int, vocabulary: int):
     def finish(blocks: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
         row = next(blocks.itertuples())
         b = _Block(row)
-        pairs, triples = b.grams(frequent)
         answer = {(r.of, r.shard): r.answer for r in answers.itertuples()}
         counts = np.zeros(len(b.words), np.uint64)
         for s, at in _by_shard(_shards(b.words, word_shards)):
             counts[at] = _unpacked(answer["words", s], np.uint64)
+        counts = counts[b.sort(numbered)]
+        pairs, triples = b.grams(frequent)
         seen = []
         for level, g in enumerate((pairs, triples)):
             codes = np.zeros(len(g.word), np.uint8)
