@@ -39,8 +39,8 @@ BLOCK_TOKENS = 1_000_000
 SHARD_KEYS = 1_000_000
 #: Weight of the chance after a shorter context, in counts of the longer one.
 MASS = 10.0
-#: The most frequent words, about, that questions name by number instead of by hash. A number has 16 bits.
-NUMBERED = 65_536
+#: The most frequent words, about, that questions name by number instead of by hash. A number has less than 24 bits.
+NUMBERED = 262_144
 #: Bytes of a text that are cut into words at once.
 _PART = 4_000_000
 
@@ -231,6 +231,13 @@ def _by_shard(shard: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         yield int(shard[order[a]]), order[a:b]
 
 
+def _words_by_shard(words: np.ndarray, shards: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Each shard that has words, with their places in the order of their hashes, whose differences take fewer bits."""
+    order = np.argsort(words)
+    for s, at in _by_shard(_shards(words[order], shards)):
+        yield s, order[at]
+
+
 def _runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The places where equal neighbours begin, and how many they are."""
     starts = np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1]])[: len(values)])
@@ -243,7 +250,7 @@ def _word_questions(shards: int):
             for row in batch.itertuples():
                 b = _Block(row)
                 counts = np.bincount(b.token[b.learn], minlength=len(b.words)).astype(np.uint32)
-                found = [(s, row.block, b"", b"", b.words[at].tobytes(), _packed(counts[at])) for s, at in _by_shard(_shards(b.words, shards))]
+                found = [(s, row.block, b"", b"", _packed(np.diff(b.words[at], prepend=np.uint64(0))), _packed(counts[at])) for s, at in _words_by_shard(b.words, shards)]
                 yield pd.DataFrame(found, columns=["shard", "block", "contexts", "runs", "words", "counts"])
 
     return ask
@@ -255,8 +262,9 @@ def _word_counts(most: int):
 
 
 def _count_words(asked: pd.DataFrame, most: int) -> pd.DataFrame:
-    sizes = asked["words"].map(len).to_numpy() // 8
-    words, counts = np.frombuffer(b"".join(asked["words"]), np.uint64), np.concatenate([_unpacked(c) for c in asked["counts"]])
+    lists = [np.cumsum(_unpacked(w, np.uint64)) for w in asked["words"]]
+    sizes = [len(words) for words in lists]
+    words, counts = np.concatenate(lists), np.concatenate([_unpacked(c) for c in asked["counts"]])
     distinct, inverse = np.unique(words, return_inverse=True)
     total = np.bincount(inverse, counts, len(distinct)).astype(np.uint64)
     answers = np.split(total[inverse], np.cumsum(sizes)[:-1])
@@ -289,9 +297,9 @@ def _gram_questions(shards: int, frequent: np.ndarray, numbered: np.ndarray):
                 names, known = b.names, b.known
                 pairs, triples = b.grams(frequent)
                 u, v = (x[triples.context] for x in (pairs.context, pairs.word))
-                numbers = (names[pairs.context], known[pairs.context]), (names[u] << np.uint64(16) | names[v], known[u] & known[v])
+                numbers = (names[pairs.context], known[pairs.context]), (names[u] << np.uint64(24) | names[v], known[u] & known[v])
                 for level, (g, (number, sure)) in enumerate(zip((pairs, triples), numbers)):
-                    contexts = np.where(sure, number, (g.key >> np.uint64(_CUT)) + np.uint64(1 << 40))
+                    contexts = np.where(sure, number, (g.key >> np.uint64(_CUT)) + np.uint64(1 << 48))
                     counts = np.bincount(g.of[g.learn], minlength=len(g.word)).astype(np.uint32)
                     for s, at in _by_shard(g.shards(b.words, shards)):
                         starts, runs = _runs(g.context[at])
@@ -325,7 +333,7 @@ def _scores(word_shards: int, shards: int, frequent: np.ndarray, numbered: np.nd
         b = _Block(row)
         answer = {(r.of, r.shard): r.answer for r in answers.itertuples()}
         counts = np.zeros(len(b.words), np.uint64)
-        for s, at in _by_shard(_shards(b.words, word_shards)):
+        for s, at in _words_by_shard(b.words, word_shards):
             counts[at] = _unpacked(answer["words", s], np.uint64)
         counts = counts[b.sort(numbered)]
         pairs, triples = b.grams(frequent)
