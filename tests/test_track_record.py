@@ -12,9 +12,8 @@ from treeframe.operators.history import with_earlier_counts
 from treeframe.plans.track_record import review_track_record
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_review_track_record(spark, data_root, folder):
-    tables = os.path.join(data_root, folder)
+def newest_reviews(tables):
+    """Each review's record in its latest file, as plain rows."""
     arrived = {r["file_name"]: r["modified_at"] for r in read_rows(tables, "review_files")}
     newest = {}
     for r in read_records(tables):
@@ -22,7 +21,13 @@ def test_review_track_record(spark, data_root, folder):
         place = (at is not None, at, r["file_name"], r["line_no"]) if at else (False, r["file_name"], r["line_no"])
         if r["review_id"] not in newest or place > newest[r["review_id"]][0]:
             newest[r["review_id"]] = (place, r)
-    reviews = [r for _, r in newest.values()]
+    return [r for _, r in newest.values()]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_review_track_record(spark, data_root, folder):
+    tables = os.path.join(data_root, folder)
+    reviews = newest_reviews(tables)
     groups = defaultdict(list)
     for r in reviews:
         if day := iso_date(r["review_date"]):

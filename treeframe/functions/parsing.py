@@ -96,3 +96,9 @@ def iso_date(c: Column | str) -> Column:
     """The date of an exact ``YYYY-MM-DD`` text that names a real calendar day, else NULL."""
     c = _col(c)
     return F.when(c.rlike(DATE_PATTERN), F.try_to_date(c, "yyyy-MM-dd"))
+
+
+def distinct_words(c: Column | str) -> Column:
+    """The different words of a text: its longest runs of letters, in lower case."""
+    words = F.regexp_extract_all(_col(c), F.lit(r"\p{L}+"), F.lit(0))
+    return F.array_distinct(F.transform(words, F.lower))

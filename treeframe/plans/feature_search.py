@@ -44,7 +44,7 @@ def telling_words(spark: SparkSession, tables_dir: str, n_words: int = N_WORDS)
     rows = fields.select(
         P.text_bucket("review_body").alias("bucket"),
         P.helpful_label("helpful_votes", "total_votes").alias("helpful"),
-        F.array_distinct(F.transform(F.regexp_extract_all("review_body", F.lit(r"\p{L}+"), F.lit(0)), F.lower)).alias("words"),
+        P.distinct_words("review_body").alias("words"),
     )
     buckets = range(1, len(P.LENGTH_EDGES) + 2)
     counts = []

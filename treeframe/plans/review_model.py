@@ -51,6 +51,13 @@ def review_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "review_lines")
 
 
+def arrival_months(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The UTC month (YYYY-MM) in which each listed file arrived: file_name, arrival_month."""
+    tz = spark.conf.get("spark.sql.session.timeZone")
+    month = F.date_format(F.to_utc_timestamp(F.col("modified_at"), tz), "yyyy-MM")
+    return read_table(spark, tables_dir, "review_files").select("file_name", month.alias("arrival_month"))
+
+
 def preset_domain_table(spark: SparkSession) -> DataFrame:
     """The review preset's feature domains as a small table built from the constants above."""
     rows = [(a, v, i + 1) for a, vals in REVIEW_DOMAIN_VALUES.items() for i, v in enumerate(vals)]

@@ -150,10 +150,7 @@ def label_rate_by_arrival_month(spark: SparkSession, tables_dir: str) -> DataFra
     per_file = feats.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("n_records"), F.count_if(F.col("helpful")).alias("n_helpful")
     )
-    files = read_table(spark, tables_dir, "review_files").select("file_name", "modified_at")
-    tz = spark.conf.get("spark.sql.session.timeZone")
-    month = F.date_format(F.to_utc_timestamp(F.col("modified_at"), tz), "yyyy-MM")
-    joined = per_file.join(files, "file_name").withColumn("arrival_month", month)
+    joined = per_file.join(RM.arrival_months(spark, tables_dir), "file_name")
     out = joined.groupBy("arrival_month").agg(
         F.count(F.lit(1)).alias("n_files"),
         F.sum("n_records").cast("long").alias("n_records"),

@@ -181,15 +181,17 @@ def threshold_sweep(spark: SparkSession, tables_dir: str, thresholds=SWEEP_THRES
     scored = RM.score_counts(test, nodes, tree_keys=("leaf_threshold",))
     acc = RM.accuracy_of(scored, by=("leaf_threshold",))
     kinds = RM.node_kind_counts(nodes, by=("leaf_threshold",))
-    return _every_variant(kinds.join(acc, "leaf_threshold", "left"), "leaf_threshold", "long", list(thresholds), m.test).select(
+    found = kinds.join(acc, "leaf_threshold", "left")
+    return every_variant(found, "leaf_threshold long", [(t,) for t in thresholds], m.test).select(
         "leaf_threshold", "n_splits", "n_leaves", "n_empty", "n_test", "n_correct", "accuracy_pct"
     )
 
 
-def _every_variant(found: DataFrame, key: str, kind: str, variants: list, test: DataFrame) -> DataFrame:
+def every_variant(found: DataFrame, schema: str, variants: list[tuple], test: DataFrame) -> DataFrame:
     """A row per variant. Without training rows a tree is one empty node, which is right about no test row."""
     n_test = test.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    rows = found.sparkSession.createDataFrame([(v,) for v in variants], f"{key} {kind}").join(found, key, "left")
+    rows = found.sparkSession.createDataFrame(variants, schema)
+    rows = rows.join(found, rows.columns, "left")
     empty = {"n_splits": 0, "n_leaves": 0, "n_empty": 1, "n_nodes": 1, "n_test": n_test, "n_correct": 0}
     rows = rows.withColumns({c: F.coalesce(c, F.lit(v)).cast("long") for c, v in empty.items() if c in found.columns})
     return rows.withColumn("accuracy_pct", F.try_divide(100.0 * F.col("n_correct").cast("double"), F.col("n_test").cast("double")))
@@ -243,7 +245,7 @@ def feature_ablation(spark: SparkSession, tables_dir: str) -> DataFrame:
     acc = RM.accuracy_of(scored, by=("dropped_feature",))
     size = nodes.groupBy("dropped_feature").agg(F.count(F.lit(1)).alias("n_nodes"))
     found = size.join(acc, "dropped_feature", "left")
-    return _every_variant(found, "dropped_feature", "string", [name for name, _ in variants], m.test).select(
+    return every_variant(found, "dropped_feature string", [(name,) for name, _ in variants], m.test).select(
         "dropped_feature", "n_nodes", "n_test", "n_correct", "accuracy_pct"
     )
 
