@@ -3,8 +3,8 @@
 The n-grams of the test texts become a hash set that every task holds. Each
 document's token windows are looked up in it, all at once in numpy, and every
 hit is verified word by word. Test sets are small; if one is larger than
-``SET_WORDS``, it is taken in parts of that size, each with its own scan, so the
-set that a task holds is bounded.
+``SET_WORDS``, it is taken in parts of that size. The hits of one part are written to the
+checkpoint folder before the next is looked up, so a task holds one part, however many there are.
 """
 
 from __future__ import annotations
@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from treeframe.session import materialize
+
 #: Words of test text that one set holds at most (but always at least one item).
 SET_WORDS = 5_000_000
 
@@ -43,11 +45,13 @@ def find_benchmark(
     id hits, but is not listed. An existing column ``out`` is replaced. An empty
     benchmark leaves every document clean.
     """
-    hits = None
-    for items in _parts(benchmark.select(F.col(f"`{item_id}`").cast("string"), F.col(f"`{item_text}`")), set_words):
-        found = _scan(F.col(f"`{text_col}`"), items, window)
-        hits = found if hits is None else _union(hits, found)
-    return docs.withColumn(out, hits)
+    parts = _parts(benchmark.select(F.col(f"`{item_id}`").cast("string"), F.col(f"`{item_text}`")), set_words)
+    text = F.col(f"`{text_col}`")
+    docs = docs.withColumn(out, _scan(text, next(parts), window))
+    for items in parts:
+        docs = materialize(docs)
+        docs = docs.withColumn(out, _union(F.col(f"`{out}`"), _scan(text, items, window)))
+    return docs
 
 
 def remove_spans(text: str | Column, hits: str | Column) -> Column:
