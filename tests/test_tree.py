@@ -251,3 +251,30 @@ def test_visited_splits_of_large_trees_are_the_same(spark, monkeypatch):
     by_expression = visits()
     monkeypatch.setattr(tree, "MAX_EXPRESSION_NODES", 0)
     assert visits() == by_expression and len(by_expression) > len(WEATHER)
+
+
+def test_one_small_tree_takes_one_job(spark):
+    """All nodes are decided at once; level by level, the same tree takes jobs for each level."""
+    domains_, tracker = domain_df(spark, WEATHER_DOMAINS).localCheckpoint(), spark.sparkContext.statusTracker()
+    rows = weather(spark).localCheckpoint()
+
+    def jobs(work):
+        group = f"fit-{work.__name__}"
+        spark.sparkContext.setJobGroup(group, group)
+        try:
+            return work(), len(tracker.getJobIdsForGroup(group))
+        finally:
+            spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+    def one():
+        return tree.fit(rows, WEATHER_FEATURES, "play", domains_, ["true", "false"], 0)
+
+    def domain_values():
+        return domains.collect_domains(domains_)
+
+    def keyed():
+        return tree.fit(rows.withColumn("k", F.lit(1)), WEATHER_FEATURES, "play", domains_, ["true", "false"], 0, tree_keys=["k"])
+
+    (nodes, n), (_, n_domains), (by_level, n_by_level) = map(jobs, (one, domain_values, keyed))
+    assert sorted(map(str, nodes.collect())) == sorted(map(str, by_level.drop("k").collect()))
+    assert n - n_domains <= 2 < n_by_level - n_domains
