@@ -64,9 +64,9 @@ def score(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col: str
     """
     kind = docs.schema[id_col].dataType.simpleString()
     rows = docs.select(F.col(f"`{id_col}`").alias("id"), F.coalesce(learn, F.lit(False)).alias("learn"), F.col(f"`{text_col}`").alias("text"))
-    schema = f"block long, ids array<{kind}>, numbers array<long>, sizes array<int>, learns array<boolean>, tokens binary, words binary"
+    schema = f"block long, ids array<{kind}>, numbers array<long>, sizes array<int>, learns array<boolean>, tokens binary, words binary, n_words long"
     blocks = write_table(rows.mapInArrow(_blocks, schema), "token-blocks")
-    n_words, n_tokens = blocks.agg(F.sum(F.octet_length("words") / 8), F.sum(F.aggregate("sizes", F.lit(0).cast("long"), lambda n, size: n + size))).first()
+    n_words, n_tokens = blocks.agg(F.sum("n_words"), F.sum(F.aggregate("sizes", F.lit(0).cast("long"), lambda n, size: n + size))).first()
 
     word_shards = int((n_words or 0) // SHARD_KEYS) + 1
     asked = blocks.select("block", "sizes", "learns", "tokens", "words").mapInPandas(_word_questions(word_shards), _QUESTIONS)
@@ -148,18 +148,23 @@ class _Open:
         self.tokens.append(np.fromiter(map(self.index.__getitem__, words), np.uint32, len(words)))
 
     def row(self, block: int, kind: pa.DataType) -> pa.RecordBatch:
+        """The words are listed by count, and those with equal counts by hash: so small numbers and small differences prevail."""
         hashes = np.fromiter(map(xxhash.xxh64_intdigest, self.index), np.uint64, len(self.index))
+        tokens = np.concatenate(self.tokens)
+        order = np.lexsort((hashes, -np.bincount(tokens, minlength=len(hashes))))
+        place = np.empty(len(order), np.uint32)
+        place[order] = np.arange(len(order), dtype=np.uint32)
         lists = [pa.array([list(x)], pa.list_(k)) for x, k in zip(zip(*self.pieces), (kind, pa.int64(), pa.int32(), pa.bool_()))]
-        binary = [pa.array([x], pa.binary()) for x in (_packed(np.concatenate(self.tokens)), hashes.tobytes())]
-        names = ["block", "ids", "numbers", "sizes", "learns", "tokens", "words"]
-        return pa.RecordBatch.from_arrays([pa.array([block], pa.int64()), *lists, *binary], names)
+        binary = [pa.array([x], pa.binary()) for x in (_packed(place[tokens]), _packed(np.diff(hashes[order], prepend=np.uint64(0))))]
+        names = ["block", "ids", "numbers", "sizes", "learns", "tokens", "words", "n_words"]
+        return pa.RecordBatch.from_arrays([pa.array([block], pa.int64()), *lists, *binary, pa.array([len(hashes)], pa.int64())], names)
 
 
 class _Block:
     """A block's tokens by number in its word list, and the places of the scored ones."""
 
     def __init__(self, row) -> None:
-        self.words = np.frombuffer(row.words, np.uint64)
+        self.words = np.cumsum(_unpacked(row.words, np.uint64))
         self.tokens, sizes = _unpacked(row.tokens), np.asarray(row.sizes, np.int64)
         scored, starts = np.ones(len(self.tokens), bool), np.cumsum(sizes) - sizes
         scored[starts] = scored[starts + 1] = False
@@ -177,24 +182,26 @@ class _Block:
         self.tokens, self.token = place[self.tokens], place[self.token]
         return order
 
-    def grams(self, frequent: np.ndarray) -> tuple[_Grams, _Grams]:
-        """Different pairs (those of all neighbours, since they are contexts too) and triples."""
+    def grams(self, frequent: np.ndarray) -> Iterator[_Grams]:
+        """Different pairs (those of all neighbours, since they are contexts too), then triples."""
         ways = _ways(self.words, frequent)
         first, second, pair = _different(self.tokens[:-1], self.tokens[1:])
-        pairs = _Grams(first, second, self.words[first], ways[first], pair[self.at - 1], self.learn)
-        context, word, triple = _different(pair[self.at - 2], self.token)
-        u, v = first[context], second[context]
-        inside = self.words[self.tokens[self.at - 2]] != _OUTSIDE_HASH
-        triples = _Grams(context, word, self.words[u] * _MIX + self.words[v], np.minimum(ways[u], ways[v]), triple, self.learn & inside)
-        return pairs._replace(before=pair[self.at - 2]), triples
+        before = pair[self.at - 2]
+        yield _Grams(first, second, self.words, ways, pair[self.at - 1], self.learn, before)
+        del pair
+        context, word, triple = _different(before, self.token)
+        inside = (self.words != _OUTSIDE_HASH)[self.tokens[self.at - 2]]
+        keys = self.words[first] * _MIX
+        keys += self.words[second]
+        yield _Grams(context, word, keys, np.minimum(ways[first], ways[second]), triple, self.learn & inside)
 
 
 class _Grams(NamedTuple):
-    """Different pairs or triples: numbers of context and last word, the context's hash, and over how many shards it is spread."""
+    """Different pairs or triples: numbers of context and last word. By the context's number: its hash, and over how many shards it is spread."""
 
     context: np.ndarray
     word: np.ndarray
-    key: np.ndarray
+    keys: np.ndarray
     ways: np.ndarray
     #: For each scored token, the one that ends with it, and whether it is learned.
     of: np.ndarray
@@ -203,16 +210,29 @@ class _Grams(NamedTuple):
     before: np.ndarray | None = None
 
     def shards(self, words: np.ndarray, shards: int) -> np.ndarray:
-        return _shards(self.key + ((words[self.word] * _MIX) >> np.uint64(40)) % self.ways, shards)
+        keys = ((words * _MIX) >> np.uint64(40))[self.word]
+        keys %= self.ways[self.context]
+        keys += self.keys[self.context]
+        return _shards(keys, shards)
 
 
 def _different(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    both, inverse = np.unique(a.astype(np.uint64) << np.uint64(32) | b.astype(np.uint64), return_inverse=True)
-    return (both >> np.uint64(32)).astype(np.int64), (both & np.uint64(0xFFFFFFFF)).astype(np.int64), inverse
+    """The different pairs of neighbours in two lists, in order, and which of them stands at each place. Four bytes a number keep blocks small."""
+    both = a.astype(np.uint64)
+    both <<= np.uint64(32)
+    both |= b
+    order = np.argsort(both)
+    both = both[order]
+    new = np.concatenate([[True], both[1:] != both[:-1]])[: len(both)]
+    place = np.empty(len(both), np.uint32)
+    place[order] = np.cumsum(new, dtype=np.uint32) - np.uint32(1)
+    del order
+    both = both[new]
+    return (both >> np.uint64(32)).astype(np.uint32), both.astype(np.uint32), place
 
 
 def _shards(keys: np.ndarray, shards: int) -> np.ndarray:
-    return ((keys * _MIX) >> np.uint64(33)).astype(np.int64) % shards
+    return (((keys * _MIX) >> np.uint64(33)) % np.uint64(shards)).astype(np.min_scalar_type(shards))
 
 
 def _ways(words: np.ndarray, frequent: np.ndarray) -> np.ndarray:
@@ -226,9 +246,9 @@ def _ways(words: np.ndarray, frequent: np.ndarray) -> np.ndarray:
 def _by_shard(shard: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """Each shard that has keys, with their places in order."""
     order = np.argsort(shard, kind="stable")
-    edges = np.flatnonzero(np.diff(shard[order], prepend=-1, append=-1))
-    for a, b in zip(edges[:-1], edges[1:]):
-        yield int(shard[order[a]]), order[a:b]
+    starts, sizes = _runs(shard[order])
+    for a, n in zip(starts, sizes):
+        yield int(shard[order[a]]), order[a : a + n]
 
 
 def _words_by_shard(words: np.ndarray, shards: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -294,32 +314,43 @@ def _gram_questions(shards: int, frequent: np.ndarray, numbered: np.ndarray):
             for row in batch.itertuples():
                 b, found = _Block(row), []
                 b.sort(numbered)
-                names, known = b.names, b.known
-                pairs, triples = b.grams(frequent)
-                u, v = (x[triples.context] for x in (pairs.context, pairs.word))
-                numbers = (names[pairs.context], known[pairs.context]), (names[u] << np.uint64(24) | names[v], known[u] & known[v])
-                for level, (g, (number, sure)) in enumerate(zip((pairs, triples), numbers)):
-                    contexts = np.where(sure, number, (g.key >> np.uint64(_CUT)) + np.uint64(1 << 48))
+                names, known, pairs = b.names, b.known, None
+                for level, g in enumerate(b.grams(frequent)):
+                    pairs = pairs or g
                     counts = np.bincount(g.of[g.learn], minlength=len(g.word)).astype(np.uint32)
                     for s, at in _by_shard(g.shards(b.words, shards)):
                         starts, runs = _runs(g.context[at])
-                        words = names[g.word[at]].astype(np.uint32)
-                        parts = contexts[at[starts]], runs.astype(np.uint32), words, counts[at]
+                        context = g.context[at[starts]]
+                        if level:
+                            u, v = pairs.context[context], pairs.word[context]
+                            number, sure = names[u] << np.uint64(24) | names[v], known[u] & known[v]
+                        else:
+                            number, sure = names[context], known[context]
+                        contexts = np.where(sure, number, (g.keys[context] >> np.uint64(_CUT)) + np.uint64(1 << 48))
+                        parts = contexts, runs.astype(np.uint32), names[g.word[at]].astype(np.uint32), counts[at]
                         found.append((level * shards + s, row.block, *map(_packed, parts)))
                 yield pd.DataFrame(found, columns=["shard", "block", "contexts", "runs", "words", "counts"])
 
     return ask
 
 
-def _answer_grams(asked: pd.DataFrame) -> pd.DataFrame:
-    contexts = np.concatenate([_unpacked(x, np.uint64) for x in asked["contexts"]])
-    runs, words, counts = (np.concatenate([_unpacked(x) for x in asked[name]]) for name in ("runs", "words", "counts"))
-    learned = np.flatnonzero(counts)
-    context, word = np.repeat(contexts, runs)[learned], words[learned]
+def _learned(asked: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A shard's learned grams, in order and without repeats: context, word and count over all blocks."""
+    counts = np.concatenate([_unpacked(x) for x in asked["counts"]])
+    learned = counts > 0
+    n = counts[learned]
+    del counts
+    context = np.concatenate([np.repeat(_unpacked(c, np.uint64), _unpacked(r)) for c, r in zip(asked["contexts"], asked["runs"])])[learned]
+    word = np.concatenate([_unpacked(x) for x in asked["words"]])[learned]
     order = np.lexsort((word, context))
-    context, word, n = context[order], word[order], counts[learned][order].astype(np.int64)
+    context, word, n = context[order], word[order], n[order]
+    del order
     first = np.flatnonzero(np.concatenate([[True], (context[1:] != context[:-1]) | (word[1:] != word[:-1])])[: len(word)])
-    trie = PairTrie(context[first], word[first], np.add.reduceat(n, first) if len(first) else n[:0])
+    return context[first], word[first], np.add.reduceat(n, first, dtype=np.int64) if len(first) else n.astype(np.int64)
+
+
+def _answer_grams(asked: pd.DataFrame) -> pd.DataFrame:
+    trie = PairTrie(*_learned(asked))
     out = [
         (block, int(asked["shard"].iloc[0]), _packed(trie.find(_unpacked(c, np.uint64), _unpacked(r), _unpacked(w))))
         for block, c, r, w in zip(asked["block"], asked["contexts"], asked["runs"], asked["words"])
@@ -336,13 +367,14 @@ def _scores(word_shards: int, shards: int, frequent: np.ndarray, numbered: np.nd
         for s, at in _words_by_shard(b.words, word_shards):
             counts[at] = _unpacked(answer["words", s], np.uint64)
         counts = counts[b.sort(numbered)]
-        pairs, triples = b.grams(frequent)
-        seen = []
-        for level, g in enumerate((pairs, triples)):
+        pairs, seen = None, []
+        for level, g in enumerate(b.grams(frequent)):
+            pairs = pairs or g
             codes = np.zeros(len(g.word), np.uint8)
             for s, at in _by_shard(g.shards(b.words, shards)):
                 codes[at] = _unpacked(answer["grams", level * shards + s], np.uint8)
             seen.append(count_of(codes))
+        triples = g
         n = counts.astype(np.float64)
         alone = (n + 0.5) / (train_tokens + 0.5 * (vocabulary + 1))
         after_one = (np.minimum(seen[0], n[pairs.context]) + MASS * alone[pairs.word]) / (n[pairs.context] + MASS)

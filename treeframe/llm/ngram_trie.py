@@ -36,13 +36,15 @@ class EliasFano:
 
     def __init__(self, values: np.ndarray) -> None:
         self.n = len(values)
-        values = values.astype(np.uint64)
+        values = values.astype(np.uint64, copy=False)
         top = int(values[-1]) if self.n else 0
         self.low_bits = min(56, max(0, (top // max(self.n, 1)).bit_length() - 1))
         high = (values >> np.uint64(self.low_bits)).astype(np.int64)
         self.tops = int(high[-1]) + 1 if self.n else 0
         unary = np.zeros(self.n + self.tops + 1, np.uint8)
-        unary[high + np.arange(self.n)] = 1
+        high += np.arange(self.n)
+        unary[high] = 1
+        del high
         self.high = _mapped(np.packbits(unary, bitorder="little"))
         parts = [
             (values[k : k + 80_000, None] >> np.arange(self.low_bits, dtype=np.uint64) & np.uint64(1)).astype(np.uint8).ravel()
@@ -92,8 +94,9 @@ class PairTrie:
         starts = np.flatnonzero(np.concatenate([[True], contexts[1:] != contexts[:-1]])) if len(contexts) else np.zeros(0, np.int64)
         self.contexts = EliasFano(contexts[starts])
         self.pointers = EliasFano(np.append(starts, len(contexts)))
-        rank = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(contexts))))
-        self.words = EliasFano(rank.astype(np.uint64) << np.uint64(32) | words.astype(np.uint64))
+        pairs = np.repeat(np.arange(len(starts), dtype=np.uint64) << np.uint64(32), np.diff(np.append(starts, len(contexts))))
+        pairs |= words
+        self.words = EliasFano(pairs)
         self.codes = _mapped(np.clip(np.rint(np.log2(counts) * STEPS) + 1, 1, 255).astype(np.uint8))
 
     def find(self, contexts: np.ndarray, sizes: np.ndarray, words: np.ndarray) -> np.ndarray:
