@@ -334,28 +334,22 @@ def _gram_questions(shards: int, frequent: np.ndarray, numbered: np.ndarray):
     return ask
 
 
-def _learned(asked: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """A shard's learned grams, in order and without repeats: context, word and count over all blocks."""
-    counts = np.concatenate([_unpacked(x) for x in asked["counts"]])
-    learned = counts > 0
-    n = counts[learned]
-    del counts
-    context = np.concatenate([np.repeat(_unpacked(c, np.uint64), _unpacked(r)) for c, r in zip(asked["contexts"], asked["runs"])])[learned]
-    word = np.concatenate([_unpacked(x) for x in asked["words"]])[learned]
-    order = np.lexsort((word, context))
-    context, word, n = context[order], word[order], n[order]
-    del order
-    first = np.flatnonzero(np.concatenate([[True], (context[1:] != context[:-1]) | (word[1:] != word[:-1])])[: len(word)])
-    return context[first], word[first], np.add.reduceat(n, first, dtype=np.int64) if len(first) else n.astype(np.int64)
-
-
 def _answer_grams(asked: pd.DataFrame) -> pd.DataFrame:
-    trie = PairTrie(*_learned(asked))
-    out = [
-        (block, int(asked["shard"].iloc[0]), _packed(trie.find(_unpacked(c, np.uint64), _unpacked(r), _unpacked(w))))
-        for block, c, r, w in zip(asked["block"], asked["contexts"], asked["runs"], asked["words"])
-    ]
-    return pd.DataFrame(out, columns=["block", "shard", "answer"])
+    """Each block's grams with the codes of their counts over all blocks. A gram that many blocks ask about is looked up once."""
+    lists = [_unpacked(w) for w in asked["words"]]
+    sizes = [len(words) for words in lists]
+    contexts, context = np.unique(np.concatenate([_unpacked(c, np.uint64) for c in asked["contexts"]]), return_inverse=True)
+    grams = np.repeat(context.astype(np.uint64) << np.uint64(32), np.concatenate([_unpacked(r) for r in asked["runs"]]))
+    grams |= np.concatenate(lists)
+    del lists, context
+    grams, gram = np.unique(grams, return_inverse=True)
+    counts = np.bincount(gram, np.concatenate([_unpacked(c) for c in asked["counts"]]), len(grams))
+    context, word = (grams >> np.uint64(32)).astype(np.int64), grams.astype(np.uint32)
+    learned = counts > 0
+    trie = PairTrie(contexts[context[learned]], word[learned], counts[learned])
+    codes = trie.find(contexts, np.bincount(context, minlength=len(contexts)), word)
+    shard, answers = int(asked["shard"].iloc[0]), np.split(codes[gram], np.cumsum(sizes)[:-1])
+    return pd.DataFrame([(block, shard, _packed(a)) for block, a in zip(asked["block"], answers)], columns=["block", "shard", "answer"])
 
 
 def _scores(word_shards: int, shards: int, frequent: np.ndarray, numbered: np.ndarray, train_tokens: int, vocabulary: int):

@@ -15,11 +15,6 @@ import numpy as np
 #: Steps of the quantised counts for each doubling; 255 steps reach up to about 2**32.
 STEPS = 8
 
-_BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little")
-_COUNT = _BITS.sum(1).astype(np.int64)
-#: For each byte and k, where its k-th set bit is.
-_PLACE = np.argsort(1 - _BITS, axis=1, kind="stable")
-
 
 def _mapped(values: np.ndarray) -> np.ndarray:
     """The values in a file that only this mapping refers to, so nothing is left behind."""
@@ -51,32 +46,36 @@ class EliasFano:
             for k in range(0, self.n, 80_000)  # a multiple of 8: parts end with whole bytes
         ]
         self.low = _mapped(np.concatenate([*(np.packbits(p, bitorder="little") for p in parts), np.zeros(8, np.uint8)]))
-        ones = np.concatenate([[0], np.cumsum(_COUNT[self.high])])
-        self.ones, self.zeros = ones, 8 * np.arange(len(ones)) - ones
 
     def _lows(self, at: np.ndarray) -> np.ndarray:
         words = np.ndarray(len(self.low) - 7, "<u8", self.low, strides=(1,))
         bit = at * self.low_bits
         return (words[bit >> 3] >> (bit & 7).astype(np.uint64)) & np.uint64((1 << self.low_bits) - 1)
 
-    def _select(self, k: np.ndarray, before: np.ndarray, flip: int) -> np.ndarray:
-        byte = np.searchsorted(before, k, side="right") - 1
-        return 8 * byte + _PLACE[self.high[byte] ^ flip, k - before[byte]]
+    def _bits(self) -> np.ndarray:
+        return np.unpackbits(self.high, count=self.n + self.tops, bitorder="little")
 
     def __getitem__(self, at: np.ndarray) -> np.ndarray:
-        high = (self._select(at, self.ones, 0) - at).astype(np.uint64)
+        """The numbers at some places. The high bits are read through once, so ask for many at a time."""
+        high = (np.flatnonzero(self._bits())[at] - at).astype(np.uint64)
         return high << np.uint64(self.low_bits) | self._lows(at)
 
-    def successor(self, values: np.ndarray, start: np.ndarray | int = 0, end: np.ndarray | int | None = None) -> np.ndarray:
-        """For each value, the first place from ``start`` to ``end`` whose number is not below it."""
-        values = values.astype(np.uint64)
-        high, low = (values >> np.uint64(self.low_bits)).astype(np.int64), values & np.uint64((1 << self.low_bits) - 1)
-        known = np.minimum(high, self.tops)
+    def find(self, values: np.ndarray, start: np.ndarray | None = None, end: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """Which of ``values`` are in the sequence (each from its ``start`` to before its ``end``), and where.
+
+        The high bits are read through once, so ask about many values at a time.
+        """
         # The k-th zero follows the numbers whose high bits are at most k.
-        first = np.where(known > 0, self._select(np.maximum(known - 1, 0), self.zeros, 255) - known + 1, 0)
-        last = np.where(high < self.tops, self._select(np.minimum(known, self.tops - 1), self.zeros, 255) - known, self.n) if self.tops else first
-        end = self.n if end is None else end
-        a, b = np.clip(first, start, end), np.clip(last, start, end)
+        firsts = np.concatenate([[0], np.flatnonzero(self._bits() == 0) - np.arange(self.tops)])
+        high = (values >> np.uint64(self.low_bits)).astype(np.int64)
+        asked = np.flatnonzero(high < self.tops)
+        high = high[asked]
+        a, b = firsts[high], firsts[high + 1] - 1
+        if start is not None:
+            a, b = np.maximum(a, start[asked]), np.minimum(b, end[asked] - 1)
+        some = a <= b
+        asked, a, b = asked[some], a[some], b[some]
+        low = values[asked] & np.uint64((1 << self.low_bits) - 1)
         open_ = np.flatnonzero(a < b)
         while len(open_):
             middle = (a[open_] + b[open_]) >> 1
@@ -84,7 +83,8 @@ class EliasFano:
             a[open_[below]] = middle[below] + 1
             b[open_[~below]] = middle[~below]
             open_ = open_[a[open_] < b[open_]]
-        return a
+        hit = self._lows(a) == low
+        return asked[hit], a[hit]
 
 
 class PairTrie:
@@ -104,15 +104,16 @@ class PairTrie:
         codes = np.zeros(len(words), np.uint8)
         if not self.contexts.n:
             return codes
-        rank = np.minimum(self.contexts.successor(contexts), self.contexts.n - 1)
-        known = np.repeat(self.contexts[rank] == contexts, sizes)
-        start, end = self.pointers[rank].astype(np.int64), self.pointers[rank + 1].astype(np.int64)
-        rank, start, end = (np.repeat(x, sizes)[known] for x in (rank, start, end))
-        sought = rank.astype(np.uint64) << np.uint64(32) | words[known].astype(np.uint64)
-        at = self.words.successor(sought, start, end)
-        hit = np.flatnonzero(at < end)
-        hit = hit[self.words[at[hit]] == sought[hit]]
-        codes[np.flatnonzero(known)[hit]] = self.codes[at[hit]]
+        known, rank = self.contexts.find(contexts)
+        starts = self.pointers[np.arange(self.contexts.n + 1)].astype(np.int64)
+        ranks = np.full(len(contexts), -1)
+        ranks[known] = rank
+        ranks = np.repeat(ranks, sizes)
+        asked = np.flatnonzero(ranks >= 0)
+        ranks = ranks[asked]
+        sought = ranks.astype(np.uint64) << np.uint64(32) | words[asked]
+        hit, at = self.words.find(sought, starts[ranks], starts[ranks + 1])
+        codes[asked[hit]] = self.codes[at]
         return codes
 
 
